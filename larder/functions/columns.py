@@ -99,3 +99,14 @@ def name_key(c: ColumnOrName) -> Column:
     """
     spaced = F.regexp_replace(_col(c), UNICODE_SPACE_RUN, " ")
     return F.lower(F.btrim(spaced, F.lit(" ")))
+
+
+def strip_space(c: ColumnOrName) -> Column:
+    """Remove leading and trailing Unicode white space."""
+    run = UNICODE_SPACE_RUN
+    return F.regexp_replace(_col(c), f"^{run}|{run}$", "")
+
+
+def city_key(c: ColumnOrName) -> Column:
+    """A city name upper-cased with outer white space removed."""
+    return F.upper(strip_space(c))

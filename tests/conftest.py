@@ -40,17 +40,35 @@ def duckdb_rows(sql: str, root: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 4) if isinstance(v, float) else v for v in row))
+
+
 def normalised(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def rows_match(got, want) -> bool:
+    """Same multiset of rows, floats equal to a relative 1e-9."""
+    if len(got) != len(want):
+        return False
+    for a, b in zip(got, want):
+        if len(a) != len(b):
+            return False
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 def assert_same_rows(df, sql, root):
@@ -58,4 +76,4 @@ def assert_same_rows(df, sql, root):
     got = normalised(tuple(r) for r in df.collect())
     want = normalised(duckdb_rows(sql, root))
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    assert rows_match(got, want), (set(got) ^ set(want))
