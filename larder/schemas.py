@@ -23,7 +23,7 @@ _TYPES = {
 }
 
 
-def _schema(spec: str) -> T.StructType:
+def schema_from(spec: str) -> T.StructType:
     """Build a StructType of nullable fields from a ``name type, ...`` list."""
     fields = []
     for item in spec.split(","):
@@ -35,16 +35,16 @@ def _schema(spec: str) -> T.StructType:
 def _extend(base: T.StructType, spec: str, drop: tuple[str, ...] = ()) -> T.StructType:
     """Columns of ``base`` (less ``drop``) followed by the columns in ``spec``."""
     kept = [f for f in base.fields if f.name not in drop]
-    return T.StructType(kept + list(_schema(spec).fields))
+    return T.StructType(kept + list(schema_from(spec).fields))
 
 
-DISH = _schema(
+DISH = schema_from(
     "id bigint, name string, description string, menus_appeared bigint, "
     "times_appeared bigint, first_appeared bigint, last_appeared bigint, "
     "lowest_price double, highest_price double"
 )
 
-MENU = _schema(
+MENU = schema_from(
     "id bigint, name string, venue string, place string, event string, "
     "physical_description string, occasion string, call_number string, "
     "keywords string, language string, location string, location_type string, "
@@ -52,18 +52,18 @@ MENU = _schema(
     "status string, page_count bigint, dish_count bigint, date timestamp"
 )
 
-MENU_PAGE = _schema(
+MENU_PAGE = schema_from(
     "id bigint, menu_id bigint, page_number bigint, image_id string, "
     "full_height bigint, full_width bigint, uuid string"
 )
 
-MENU_ITEM = _schema(
+MENU_ITEM = schema_from(
     "id bigint, menu_page_id bigint, price double, high_price double, "
     "dish_id bigint, created_at timestamp, updated_at timestamp, "
     "xpos double, ypos double"
 )
 
-BUSINESS = _schema(
+BUSINESS = schema_from(
     "business_id string, name string, neighborhood string, address string, "
     "city string, state string, postal_code string, latitude double, "
     "longitude double, stars double, review_count bigint, is_open bigint, "
@@ -76,14 +76,14 @@ _COMPLIMENTS = (
     "compliment_funny", "compliment_writer", "compliment_photos",
 )
 
-USER_RAW = _schema(
+USER_RAW = schema_from(
     "user_id string, name string, review_count bigint, yelping_since date, "
     "friends string, useful bigint, funny bigint, cool bigint, fans bigint, "
     "elite string, average_stars double, "
     + ", ".join(f"{c} bigint" for c in _COMPLIMENTS)
 )
 
-REVIEW = _schema(
+REVIEW = schema_from(
     "review_id string, user_id string, business_id string, stars bigint, "
     "useful bigint, funny bigint, cool bigint, text string, date date"
 )
@@ -103,7 +103,7 @@ CURATED_DISH = _extend(DISH, "range double")
 
 MENU_ENRICHED = _extend(MENU, "date1 date, dishes_per_page double", drop=("date",))
 
-CURATED_MENU = _schema(
+CURATED_MENU = schema_from(
     "id bigint, name string, venue string, place string, event string, "
     "physical_description string, occasion string, call_number string, "
     "keywords string, language string, notes string, sponsor string, "
@@ -111,14 +111,14 @@ CURATED_MENU = _schema(
     "dishes_per_page double"
 )
 
-LOCATION = _schema("menu_id bigint, location string, location_type string")
-CURRENCY = _schema("menu_id bigint, currency string, currency_symbol string")
+LOCATION = schema_from("menu_id bigint, location string, location_type string")
+CURRENCY = schema_from("menu_id bigint, currency string, currency_symbol string")
 
 CURATED_MENU_PAGE = _extend(MENU_PAGE, "orientation string")
 
 CURATED_BUSINESS = _extend(BUSINESS, "newname string")
 
-FRIEND = _schema("user_id string, friend_id string")
-ELITE = _schema("user_id string, elite bigint")
+FRIEND = schema_from("user_id string, friend_id string")
+ELITE = schema_from("user_id string, elite bigint")
 
 USER_PROFILE = T.StructType([f for f in USER_RAW.fields if f.name != "friends"])

@@ -36,7 +36,7 @@ def test_conform_rejects_missing_and_mistyped_columns(spark):
     with pytest.raises(SchemaMismatch):
         conform(df, schemas.FRIEND)
     with pytest.raises(SchemaMismatch):
-        conform(df, schemas._schema("id bigint, name string"))
+        conform(df, schemas.schema_from("id bigint, name string"))
 
 
 def test_dish_range_job_rerun_and_promotion(spark, tmp_path):
