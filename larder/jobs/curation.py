@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from larder import schemas
 from larder.jobs.runner import Snapshots, now_utc, row_counts, run_table_job
 from larder.operators import enrich, integrity, normalize
-from larder.plans.curated import Archive, ReviewSite
+from larder.plans.curated import CURATED_VIEWS_SQL, Archive, ReviewSite
 from larder.session import dataset_folder
 from larder.sources import sinks
 from larder.sources.tables import read_table
@@ -240,3 +240,35 @@ def curate_reviews_job(spark: SparkSession, root: str, target_root: str | None =
     elite_years_job(spark, root, target=paths["elite"], snapshots=snaps)
     user_profile_job(spark, root, target=paths["user_profile"])
     return row_counts(spark, paths)
+
+
+# What each job writes, restated in SQL over the raw tables.
+DISH_RANGE_JOB_SQL = CURATED_VIEWS_SQL + "SELECT * FROM cur_dish"
+MENU_PAGE_ORIENTATION_JOB_SQL = CURATED_VIEWS_SQL + "SELECT * FROM cur_page"
+MENU_ENRICH_JOB_SQL = CURATED_VIEWS_SQL + "SELECT * FROM menu_enriched"
+BUSINESS_NAME_JOB_SQL = CURATED_VIEWS_SQL + "SELECT * FROM cur_business"
+FRIEND_EDGES_JOB_SQL = CURATED_VIEWS_SQL + "SELECT * FROM friend"
+ELITE_YEARS_JOB_SQL = CURATED_VIEWS_SQL + "SELECT * FROM elite"
+USER_PROFILE_JOB_SQL = CURATED_VIEWS_SQL + "SELECT * FROM user_profile"
+SPLIT_MENU_CORE_SQL = CURATED_VIEWS_SQL + "SELECT * FROM cur_menu"
+SPLIT_MENU_LOCATION_SQL = CURATED_VIEWS_SQL + "SELECT * FROM location"
+SPLIT_MENU_CURRENCY_SQL = CURATED_VIEWS_SQL + "SELECT * FROM currency"
+PROMOTE_STAGED_TABLE_SQL = CURATED_VIEWS_SQL + "SELECT * FROM cur_dish"
+STAGE_SNAPSHOT_SQL = "SELECT * FROM dish"
+REVIEW_LOAD_SQL = CURATED_VIEWS_SQL + "SELECT * FROM rated_review"
+
+CURATE_MENUS_JOB_SQL = CURATED_VIEWS_SQL + """
+SELECT 'dish' AS table_name, count(*) AS row_count FROM cur_dish
+UNION ALL SELECT 'menu', count(*) FROM cur_menu
+UNION ALL SELECT 'location', count(*) FROM location
+UNION ALL SELECT 'currency', count(*) FROM currency
+UNION ALL SELECT 'menu_page', count(*) FROM cur_page
+UNION ALL SELECT 'menu_item', count(*) FROM cur_item
+"""
+
+CURATE_REVIEWS_JOB_SQL = CURATED_VIEWS_SQL + """
+SELECT 'business' AS table_name, count(*) AS row_count FROM cur_business
+UNION ALL SELECT 'friend', count(*) FROM friend
+UNION ALL SELECT 'elite', count(*) FROM elite
+UNION ALL SELECT 'user_profile', count(*) FROM user_profile
+"""
