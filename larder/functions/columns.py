@@ -110,3 +110,19 @@ def strip_space(c: ColumnOrName) -> Column:
 def city_key(c: ColumnOrName) -> Column:
     """A city name upper-cased with outer white space removed."""
     return F.upper(strip_space(c))
+
+
+# Latin letters with accents and their plain forms, position by position:
+# uppercase A (6 forms), C, E (4), I (4), N, O (6), U (4), Y, then the
+# lowercase letters in the same order plus y with diaeresis.
+ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
+UNACCENTED = "AAAAAACEEEEIIIINOOOOOOUUUUYaaaaaaceeeeiiiinoooooouuuuyy"
+
+
+def loose_name_key(c: ColumnOrName) -> Column:
+    """A name reduced to lower-case unaccented letters and digits, with every
+    run of other characters (spaces, brackets, quotes, punctuation) as one
+    space: '[THE CAFÉ  Straße]' and 'the cafe strasse' give the same key."""
+    plain = F.translate(F.replace(_col(c), F.lit("ß"), F.lit("ss")), ACCENTED, UNACCENTED)
+    spaced = F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " ")
+    return F.trim(spaced)

@@ -8,7 +8,7 @@ on both sides (chains, copies), so a link is many-to-many.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import columns as C
@@ -67,3 +67,56 @@ def pair_correlation(menus: DataFrame, businesses: DataFrame, x: str, y: str,
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("pairs"),
         corr.cast("double").alias("correlation"),
     )
+
+
+def _deletions(key: str) -> Column:
+    """The key itself and every string made by deleting one of its characters."""
+    return F.array_union(
+        F.array(F.col(key)),
+        F.expr(f"transform(sequence(1, length({key})), i -> concat(substring({key}, 1, i - 1), substring({key}, i + 1)))"),
+    )
+
+
+def resolve_names(menus: DataFrame, businesses: DataFrame, min_fuzzy_length: int = 8) -> DataFrame:
+    """Links ``(menu_id, business_id, place, newname, method)`` between menus
+    (``menu_id``, ``place``) and businesses (``business_id``, ``newname``).
+
+    ``method`` is 'case' when the names are equal up to case, 'normalized'
+    when their loose keys (see :func:`larder.functions.columns.loose_name_key`)
+    are equal, and 'one_edit' when the keys of two names of at least
+    ``min_fuzzy_length`` characters differ by one inserted, deleted or
+    replaced character.  Each (menu, business) pair appears once, with the
+    strictest method that links it.
+
+    One-edit candidates are found through deletion variants: two keys within
+    one edit share a key or a one-deletion variant, so joining on variants
+    finds every candidate without comparing names pairwise.  Only distinct
+    keys take part, so repeated chain names cost nothing extra.
+    """
+    m = menus.where(F.col("place").isNotNull()).select(
+        "menu_id", "place", C.loose_name_key("place").alias("_key")).distinct()
+    b = businesses.where(F.col("newname").isNotNull()).select(
+        "business_id", "newname", C.loose_name_key("newname").alias("_key")).distinct()
+
+    exact = m.join(b, "_key").where(F.col("_key") != "").select(
+        "menu_id", "business_id", "place", "newname",
+        F.when(C.upper_key("place") == C.upper_key("newname"), F.lit("case"))
+        .otherwise(F.lit("normalized")).alias("method"),
+    )
+
+    m_keys = m.select("_key").distinct().where(F.length("_key") >= min_fuzzy_length)
+    b_keys = b.select("_key").distinct().where(F.length("_key") >= min_fuzzy_length)
+    m_only = m_keys.join(b_keys, "_key", "left_anti")
+    b_only = b_keys.join(m_keys, "_key", "left_anti")
+    m_var = m_only.select(F.col("_key").alias("_mkey"), F.explode(_deletions("_key")).alias("_v"))
+    b_var = b_only.select(F.col("_key").alias("_bkey"), F.explode(_deletions("_key")).alias("_v"))
+    close = (
+        m_var.join(b_var, "_v").select("_mkey", "_bkey").distinct()
+        .where(F.levenshtein("_mkey", "_bkey") <= 1)
+    )
+    fuzzy = (
+        close.join(m.withColumnRenamed("_key", "_mkey"), "_mkey")
+        .join(b.withColumnRenamed("_key", "_bkey"), "_bkey")
+        .select("menu_id", "business_id", "place", "newname", F.lit("one_edit").alias("method"))
+    )
+    return exact.unionByName(fuzzy)
