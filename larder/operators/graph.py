@@ -84,12 +84,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
     """``(node, rank)`` of the stationary PageRank vector; ranks sum to 1.
 
     ``edges`` holds distinct directed edges ``(src, dst)`` between nodes.
     Rank of nodes without out-edges is spread evenly over all nodes.  Stops
-    when the L1 change of an iteration is below ``tol``.
+    when the L1 change of an iteration is below ``tol``.  Each iteration's
+    ranks are cached; every ``checkpoint_every`` iterations they are written
+    as a reliable checkpoint, so recomputing lost ranks never replays more
+    than that many iterations.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -101,23 +104,29 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: floa
     links = edges.join(outdeg, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")
     ).checkpoint(eager=True)
-    ranks = ids.join(outdeg.select(F.col("src").alias(node), F.lit(False).alias("_dangling")), node, "left")
-    ranks = ranks.select(
-        node, F.coalesce("_dangling", F.lit(True)).alias("_dangling"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint(eager=True)
+    flags = ids.join(outdeg.select(F.col("src").alias(node), F.lit(False).alias("_dangling")), node, "left")
+    flags = flags.select(node, F.coalesce("_dangling", F.lit(True)).alias("_dangling")).checkpoint(eager=True)
+    ranks = flags.select(node, "_dangling", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
+    # Rank held by nodes without out-edges, spread over all nodes next round.
+    dangling = ranks.agg(F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0))).first()[0]
+    for step in range(1, max_iter + 1):
+        # Each round refers to the previous ranks once, so plans stay small.
         contrib = links.join(ranks.select(F.col(node).alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias(node)
         ).agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
-        dangling = ranks.where("_dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        following = ranks.join(contrib, node, "left").select(
+        following = flags.join(contrib, node, "left").select(
             node, "_dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-            F.col("rank").alias("_previous"),
-        ).checkpoint(eager=True)
-        change = following.agg(F.sum(F.abs(F.col("rank") - F.col("_previous")))).first()[0]
-        ranks = following.drop("_previous")
+            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
+        )
+        following = following.checkpoint(eager=True) if step % checkpoint_every == 0 else following.cache()
+        previous = ranks.select(node, F.col("rank").alias("_previous"))
+        change, dangling = following.join(previous, node).agg(
+            F.sum(F.abs(F.col("rank") - F.col("_previous"))),
+            F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0)),
+        ).first()
+        ranks.unpersist()
+        ranks = following
         if change < tol:
             break
     return ranks.select(node, "rank")
@@ -149,7 +158,10 @@ def second_degree(nodes: DataFrame, edges: DataFrame, node: str = "id", hubs: in
     fixed by ``hubs``, whatever the graph size.  Paths through other nodes,
     whose degree is at most the largest non-hub degree, are listed as pairs.
     """
-    both = symmetric(edges)
+    spark = nodes.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Intermediates used by several branches are checkpointed once.
+    both = symmetric(edges).checkpoint(eager=True)
     degree = both.groupBy(F.col("src").alias(node)).agg(F.count(F.lit(1)).alias("friends"))
     top = degree.orderBy(F.desc("friends"), F.asc(node)).limit(hubs)
     hub_bits = top.select(
@@ -163,8 +175,10 @@ def second_degree(nodes: DataFrame, edges: DataFrame, node: str = "id", hubs: in
         F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), _bit)")).alias("mask")
     )
     all_nodes = nodes.select(node).distinct()
-    node_masks = all_nodes.join(masks, node, "left").select(node, F.coalesce("mask", F.lit(0).cast("long")).alias("mask"))
-    n = all_nodes.count()
+    node_masks = all_nodes.join(masks, node, "left").select(
+        node, F.coalesce("mask", F.lit(0).cast("long")).alias("mask")
+    ).checkpoint(eager=True)
+    n = node_masks.count()
 
     # Pairs through non-hub middle nodes.
     light = flagged.where(F.col("_bit").isNull()).select(F.col("src").alias("_mid"), F.col("dst").alias("_end"))
@@ -178,7 +192,7 @@ def second_degree(nodes: DataFrame, edges: DataFrame, node: str = "id", hubs: in
     own_masks = node_masks.select(node, F.col("mask").alias("_own_mask"))
     pairs = pairs.join(own_masks, node).join(other_masks, "_other").withColumn(
         "_both", (F.col("_own_mask").bitwiseAND(F.col("_other_mask"))) != 0
-    )
+    ).checkpoint(eager=True)
     light_counts = pairs.groupBy(node).agg(
         F.count(F.lit(1)).alias("_light"),
         F.sum(F.col("_both").cast("long")).alias("_overlap"),
