@@ -69,7 +69,7 @@ def dish_range_preview(spark: SparkSession, root: str, n: int = 100,
     """
     final = curated_path(spark, root, "dish")
     preview = target or dataset_folder(spark, root, "preview", "dish")
-    if sinks._normalise(preview) == sinks._normalise(final):
+    if sinks.normalise_path(preview) == sinks.normalise_path(final):
         raise sinks.UnsafeOverwrite("a preview must not write the curated dish table")
     a = Archive(spark, root)
     return run_table_job(a.raw_dish, enrich.with_price_range, preview, schemas.CURATED_DISH,

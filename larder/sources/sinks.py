@@ -46,7 +46,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).json(path)
 
 
-def _normalise(path: str) -> str:
+def normalise_path(path: str) -> str:
     path = path.rstrip("/")
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):
@@ -57,9 +57,9 @@ def _normalise(path: str) -> str:
 
 def reads_from(df: DataFrame, target: str) -> bool:
     """True when ``df`` reads any file at or below ``target``."""
-    root = _normalise(target)
+    root = normalise_path(target)
     for source in df.inputFiles():
-        src = _normalise(source)
+        src = normalise_path(source)
         if src == root or src.startswith(root + "/"):
             return True
     return False
@@ -86,7 +86,7 @@ def create_table(df: DataFrame, target: str, schema: T.StructType | None = None)
 
 def promote_table(spark: SparkSession, staged: str, final: str) -> DataFrame:
     """Copy the staged table to ``final``, replacing it, and return ``final``."""
-    if _normalise(staged) == _normalise(final):
+    if normalise_path(staged) == normalise_path(final):
         raise UnsafeOverwrite(f"refusing to promote {staged} onto itself")
     rows = spark.read.parquet(staged)
     overwrite_table(rows, final)
