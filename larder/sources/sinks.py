@@ -47,6 +47,8 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def normalise_path(path: str) -> str:
+    """A local path or URI in a comparable form: no scheme for local files,
+    no trailing slash, no dot segments."""
     path = path.rstrip("/")
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):
