@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder import schemas
+from larder.functions import columns as C
 from larder.session import dataset_folder
 
 
@@ -120,7 +121,8 @@ def weekly_reviews(stream: DataFrame, table: str, checkpoint: str,
     Reviews are deduplicated within the watermark, so the state of both
     operators stays bounded by the lateness allowance.
     """
-    timed = stream.withColumn("event_time", F.col("date").cast("timestamp"))
+    # The review day as its UTC midnight, independent of the session time zone.
+    timed = stream.withColumn("event_time", F.timestamp_seconds(F.unix_date("date").cast("long") * 86400))
     unique = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["review_id"])
     # Epoch day 0 is a Thursday; shifting windows by 4 days starts them on Monday.
     weeks = unique.groupBy(F.window("event_time", "7 days", "7 days", "4 days").alias("week"), "business_id").agg(
@@ -128,8 +130,8 @@ def weekly_reviews(stream: DataFrame, table: str, checkpoint: str,
     )
     rows = weeks.select(
         "business_id",
-        F.to_date(F.col("week.start")).alias("week_start"),
-        F.date_sub(F.to_date(F.col("week.end")), 1).alias("week_end"),
+        C.utc_date(F.col("week.start")).alias("week_start"),
+        F.date_sub(C.utc_date(F.col("week.end")), 1).alias("week_end"),
         "reviews",
     )
     _run(rows, checkpoint, lambda df, batch_id: _write_batch(df, table, batch_id), "append")
