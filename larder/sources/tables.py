@@ -58,9 +58,11 @@ def read_table(spark: SparkSession, root: str, name: str,
     return conform(spark.read.parquet(table_path(root, name)), declared)
 
 
-def read_query(spark: SparkSession, sql: str, views: dict[str, DataFrame],
-               args: dict | None = None) -> DataFrame:
-    """Use a SQL query over named DataFrames as a pipeline input."""
-    for view, df in views.items():
-        df.createOrReplaceTempView(view)
-    return spark.sql(sql, args=args)
+def read_query(spark: SparkSession, sql: str, args: dict | None = None,
+               **frames: DataFrame) -> DataFrame:
+    """Use a SQL query as a pipeline input.
+
+    DataFrames are passed by name and referenced as ``{name}`` in the query,
+    so no session-wide view is registered; ``args`` binds ``:name`` parameters.
+    """
+    return spark.sql(sql, args=args, **frames)
