@@ -64,3 +64,17 @@ def test_curate_menus_job_counts(spark, tmp_path):
     again = {r.table_name: r.row_count for r in
              curation.curate_menus_job(spark, root, target_root=str(tmp_path / "c"), snapshots=snaps).collect()}
     assert counts == again
+
+
+def test_user_profiles_wait_for_the_other_review_tables(spark, tmp_path, monkeypatch):
+    root = data_dir("sf0.001")
+    snaps = curation.Snapshots(str(tmp_path / "snap"), dt.datetime(2021, 1, 1))
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("elite years could not be written")
+
+    monkeypatch.setattr(curation, "elite_years_job", broken)
+    with pytest.raises(RuntimeError):
+        curation.curate_reviews_job(spark, root, target_root=str(tmp_path / "c"), snapshots=snaps)
+    assert os.path.isdir(tmp_path / "c" / "business")
+    assert not os.path.exists(tmp_path / "c" / "user_profile")
