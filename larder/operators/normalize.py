@@ -39,13 +39,17 @@ def elite_years(users: DataFrame) -> DataFrame:
 
 
 def clean_friend_edges(users: DataFrame, drop_self: bool = False) -> DataFrame:
-    """Distinct directed edges with trimmed tokens, ignoring '' and 'None'."""
+    """Distinct directed edges with trimmed tokens, ignoring '' and 'None'.
+
+    Tokens are deduplicated within each user's list; user ids are unique in
+    the user table, so the edges are distinct without a shuffle.
+    """
     edges = users.where(F.col("friends").isNotNull()).select(
         "user_id", F.explode(F.array_distinct(C.trimmed_tokens("friends"))).alias("friend_id")
     )
     if drop_self:
         edges = edges.where(F.col("user_id") != F.col("friend_id"))
-    return edges.distinct()
+    return edges
 
 
 def split_menu_core(menu_enriched: DataFrame) -> DataFrame:
