@@ -17,6 +17,8 @@ folder, so a lost executor costs one round, not the whole history.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -84,15 +86,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 200, checkpoint_every: int = 5,
+             bucket_from_edges: int = 5_000_000) -> DataFrame:
     """``(node, rank)`` of the stationary PageRank vector; ranks sum to 1.
 
     ``edges`` holds distinct directed edges ``(src, dst)`` between nodes.
     Rank of nodes without out-edges is spread evenly over all nodes.  Stops
-    when the L1 change of an iteration is below ``tol``.  Each iteration's
-    ranks are cached; every ``checkpoint_every`` iterations they are written
-    as a reliable checkpoint, so recomputing lost ranks never replays more
-    than that many iterations.
+    when the L1 change of an iteration is below ``tol``.
+
+    A graph of at least ``bucket_from_edges`` edges has its weighted edges
+    written once as a table bucketed by source, so every round joins them to
+    the ranks without shuffling the edges: only the ranks (one row per node)
+    and the per-node contributions move; the table is dropped when the ranks
+    are final.  Smaller edge lists stay a checkpoint that adaptive execution
+    may broadcast.  Each round's ranks are
+    cached; every ``checkpoint_every`` rounds they are written as a reliable
+    checkpoint, so recomputing lost ranks never replays more rounds.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -101,35 +110,47 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: floa
     if n == 0:
         return ids.withColumn("rank", F.lit(None).cast("double"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    links = edges.join(outdeg, "src").select(
+    weighted = edges.join(outdeg, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")
     ).checkpoint(eager=True)
-    flags = ids.join(outdeg.select(F.col("src").alias(node), F.lit(False).alias("_dangling")), node, "left")
-    flags = flags.select(node, F.coalesce("_dangling", F.lit(True)).alias("_dangling")).checkpoint(eager=True)
-    ranks = flags.select(node, "_dangling", F.lit(1.0 / n).alias("rank"))
-    base = (1.0 - damping) / n
-    # Rank held by nodes without out-edges, spread over all nodes next round.
-    dangling = ranks.agg(F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0))).first()[0]
-    for step in range(1, max_iter + 1):
-        # Each round refers to the previous ranks once, so plans stay small.
-        contrib = links.join(ranks.select(F.col(node).alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias(node)
-        ).agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
-        following = flags.join(contrib, node, "left").select(
-            node, "_dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-        )
-        following = following.checkpoint(eager=True) if step % checkpoint_every == 0 else following.cache()
-        previous = ranks.select(node, F.col("rank").alias("_previous"))
-        change, dangling = following.join(previous, node).agg(
-            F.sum(F.abs(F.col("rank") - F.col("_previous"))),
-            F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0)),
-        ).first()
-        ranks.unpersist()
-        ranks = following
-        if change < tol:
-            break
-    return ranks.select(node, "rank")
+    table = None
+    if weighted.count() >= bucket_from_edges:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"larder_rank_links_{uuid.uuid4().hex}"
+        weighted.write.bucketBy(buckets, "src").mode("errorifexists").saveAsTable(table)
+    try:
+        links = spark.table(table) if table else weighted
+        flags = ids.join(outdeg.select(F.col("src").alias(node), F.lit(False).alias("_dangling")), node, "left")
+        flags = flags.select(node, F.coalesce("_dangling", F.lit(True)).alias("_dangling")).checkpoint(eager=True)
+        ranks = flags.select(node, "_dangling", F.lit(1.0 / n).alias("rank"))
+        base = (1.0 - damping) / n
+        # Rank held by nodes without out-edges, spread over all nodes next round.
+        dangling = ranks.agg(F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0))).first()[0]
+        for step in range(1, max_iter + 1):
+            # Each round refers to the previous ranks once, so plans stay small.
+            contrib = links.join(ranks.select(F.col(node).alias("src"), "rank"), "src").groupBy(
+                F.col("dst").alias(node)
+            ).agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
+            following = flags.join(contrib, node, "left").select(
+                node, "_dangling",
+                (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
+            )
+            following = following.checkpoint(eager=True) if step % checkpoint_every == 0 else following.cache()
+            previous = ranks.select(node, F.col("rank").alias("_previous"))
+            change, dangling = following.join(previous, node).agg(
+                F.sum(F.abs(F.col("rank") - F.col("_previous"))),
+                F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0)),
+            ).first()
+            ranks.unpersist()
+            ranks = following
+            if change < tol:
+                break
+        # Checkpointed so the result no longer depends on the edge table.
+        final = ranks.select(node, "rank").checkpoint(eager=True)
+    finally:
+        if table:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return final
 
 
 def _subset_sums(bits: int):

@@ -72,11 +72,14 @@ def test_second_degree_matches_brute_force(spark, hubs, max_hubs):
         assert got[f"n{u:03d}"] == (len(adj[u]), len(two))
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("bucket_from_edges", [0, 10**9])
+def test_pagerank_matches_power_iteration(spark, bucket_from_edges):
     n = 30
     edges = [(a, b) for a, b in _random_edges(n, 70, (4,)) if a != b]
     nodes, directed = _graph(spark, n, edges)
-    got = {r.id: r.rank for r in graph.pagerank(nodes, directed).collect()}
+    ranked = graph.pagerank(nodes, directed, bucket_from_edges=bucket_from_edges)
+    got = {r.id: r.rank for r in ranked.collect()}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("larder_rank_links_")]
     out = np.zeros(n)
     for a, _ in edges:
         out[a] += 1
