@@ -76,3 +76,34 @@ def test_weekly_windows_drop_reviews_beyond_lateness(spark, tmp_path):
     schema = schemas.schema_from("business_id string, week_start date, week_end date, reviews bigint")
     weeks = {(r.week_start, r.reviews) for r in streams.read_batches(spark, table, schema).collect()}
     assert weeks == {(dt.date(2018, 1, 1), 2)}
+
+
+def _bad_review_file(folder):
+    """A made-up review file whose stars column holds text."""
+    import pyarrow as pa
+
+    table = pa.table({
+        "review_id": ["r1"], "user_id": ["u"], "business_id": ["b"], "stars": ["five"],
+        "useful": pa.array([0], pa.int64()), "funny": pa.array([0], pa.int64()),
+        "cool": pa.array([0], pa.int64()), "text": ["t"], "date": [__import__("datetime").date(2018, 1, 1)],
+    })
+    pq.write_table(table, os.path.join(folder, "review.parquet"))
+
+
+def test_files_off_schema_fail_the_load(spark, tmp_path):
+    import pytest
+
+    from larder.jobs import curation
+    from larder.sources.tables import SchemaMismatch
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    _bad_review_file(str(folder))
+    with pytest.raises(SchemaMismatch):
+        curation.review_load(spark, str(folder), target=str(tmp_path / "out"), quarantine=str(tmp_path / "q"))
+    assert not os.path.exists(tmp_path / "out")
+    with pytest.raises(Exception):
+        streams.ingest_reviews(streams.review_stream(spark, str(folder)), str(tmp_path / "t"),
+                               str(tmp_path / "q2"), str(tmp_path / "cp"))
+    # A failed batch commits no data files.
+    assert not list((tmp_path / "t").rglob("*.parquet")) if (tmp_path / "t").exists() else True
