@@ -106,4 +106,4 @@ def test_files_off_schema_fail_the_load(spark, tmp_path):
         streams.ingest_reviews(streams.review_stream(spark, str(folder)), str(tmp_path / "t"),
                                str(tmp_path / "q2"), str(tmp_path / "cp"))
     # A failed batch commits no data files.
-    assert not list((tmp_path / "t").rglob("*.parquet")) if (tmp_path / "t").exists() else True
+    assert not list((tmp_path / "t").rglob("*.parquet"))
