@@ -47,7 +47,13 @@ def run_table_job(source: DataFrame, transform: Callable[[DataFrame], DataFrame]
                   target: str, schema: T.StructType, *, label: str,
                   snapshots: Snapshots | None = None, limit: int | None = None,
                   order_by: str | None = None) -> DataFrame:
-    """Run one table job and return the written table, read back."""
+    """Run one table job and return the written table, read back.
+
+    A target that the source reads from is refused before anything is
+    written, snapshots included.
+    """
+    if sinks.reads_from(source, target):
+        raise sinks.UnsafeOverwrite(f"refusing to overwrite {target}: it is an input of the job")
     spark = source.sparkSession
     rows = source
     if limit is not None:

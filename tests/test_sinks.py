@@ -78,3 +78,19 @@ def test_user_profiles_wait_for_the_other_review_tables(spark, tmp_path, monkeyp
         curation.curate_reviews_job(spark, root, target_root=str(tmp_path / "c"), snapshots=snaps)
     assert os.path.isdir(tmp_path / "c" / "business")
     assert not os.path.exists(tmp_path / "c" / "user_profile")
+
+
+def test_dish_job_refuses_its_own_input_as_target(spark, tmp_path):
+    import shutil
+
+    root = tmp_path / "tables"
+    root.mkdir()
+    shutil.copy(os.path.join(data_dir("sf0.001"), "dish.parquet"), root / "dish.parquet")
+    before = (root / "dish.parquet").stat().st_size
+    with pytest.raises(sinks.UnsafeOverwrite):
+        curation.dish_range_job(spark, str(root), target=str(root / "dish.parquet"),
+                                snapshots=curation.Snapshots(str(tmp_path / "snap"), dt.datetime(2021, 1, 1)))
+    assert (root / "dish.parquet").stat().st_size == before
+    assert not (tmp_path / "snap").exists()
+    assert spark.read.parquet(str(root / "dish.parquet")).count() == spark.read.parquet(
+        os.path.join(data_dir("sf0.001"), "dish.parquet")).count()
