@@ -158,6 +158,15 @@ def review_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, table, schemas.REVIEW).drop("batch_id")
 
 
+def review_stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the review table through ingestion and returns the quarantined
+    reviews: those without a rating, once per review_id."""
+    table, checkpoint = _paths(spark, root, "review")
+    quarantine = dataset_folder(spark, root, "streams", "review_quarantine")
+    ingest_reviews(_review_table_stream(spark, root), table, quarantine, checkpoint)
+    return read_batches(spark, quarantine, schemas.REVIEW).drop("batch_id")
+
+
 def business_daily_reviews_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streams the review table into per-business daily counts and returns them."""
     table, checkpoint = _paths(spark, root, "business_daily_reviews")
@@ -185,6 +194,8 @@ def weekly_reviews_with_watermark(spark: SparkSession, root: str, lateness: str
 # The final state of each exact stream, restated over the whole table.
 REVIEW_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM review WHERE stars IS NOT NULL"
 
+REVIEW_STREAM_QUARANTINE_SQL = "SELECT DISTINCT * FROM review WHERE stars IS NULL"
+
 BUSINESS_DAILY_REVIEWS_STREAM_SQL = """
 WITH r AS (SELECT DISTINCT * FROM review WHERE stars IS NOT NULL)
 SELECT business_id, date, count(*) AS reviews, avg(stars) AS avg_stars
