@@ -23,6 +23,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,9 +57,15 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
     """All rows written to a per-batch table, with their ``batch_id``."""
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(with_batch).option("basePath", table).parquet(
-        posixpath.join(table, "batch_id=*")
-    )
+    try:
+        return spark.read.schema(with_batch).option("basePath", table).parquet(
+            posixpath.join(table, "batch_id=*")
+        )
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch has been written yet: the table is empty.
+        return spark.createDataFrame([], with_batch)
 
 
 def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
