@@ -86,13 +86,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 200, checkpoint_every: int = 5,
+             tol: float | None = None, max_iter: int = 200, checkpoint_every: int = 5,
              bucket_from_edges: int = 5_000_000) -> DataFrame:
     """``(node, rank)`` of the stationary PageRank vector; ranks sum to 1.
 
     ``edges`` holds distinct directed edges ``(src, dst)`` between nodes.
     Rank of nodes without out-edges is spread evenly over all nodes.  Stops
-    when the L1 change of an iteration is below ``tol``.
+    when the L1 change of an iteration is below ``tol``; by default
+    ``1e-6 / N``, small against the smallest possible rank ``(1 - d) / N``
+    whatever the number of nodes N.
 
     A graph of at least ``bucket_from_edges`` edges has its weighted edges
     written once as a table bucketed by source, so every round joins them to
@@ -109,6 +111,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: floa
     n = ids.count()
     if n == 0:
         return ids.withColumn("rank", F.lit(None).cast("double"))
+    if tol is None:
+        tol = 1e-6 / n
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = edges.join(outdeg, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")
