@@ -71,10 +71,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     current = edges.checkpoint(eager=True)
+    current_count = current.count()
     for _ in range(max_rounds):
         following = _small_star(_large_star(current)).checkpoint(eager=True)
-        same = following.count() == current.count() and following.subtract(current).isEmpty()
-        current = following
+        following_count = following.count()
+        # Both are sets of distinct edges: equal sizes and no new edge mean equal.
+        same = following_count == current_count and following.subtract(current).isEmpty()
+        current, current_count = following, following_count
         if same:
             break
     else:
