@@ -94,3 +94,12 @@ def test_dish_job_refuses_its_own_input_as_target(spark, tmp_path):
     assert not (tmp_path / "snap").exists()
     assert spark.read.parquet(str(root / "dish.parquet")).count() == spark.read.parquet(
         os.path.join(data_dir("sf0.001"), "dish.parquet")).count()
+
+
+def test_command_line_curates_reviews(spark, tmp_path, capsys):
+    from larder.__main__ import main
+
+    main(["curate-reviews", data_dir("sf0.001"), str(tmp_path / "curated")])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == {"business", "friend", "elite", "user_profile"}
+    assert int(printed["user_profile"]) == spark.read.parquet(str(tmp_path / "curated" / "user_profile")).count()
