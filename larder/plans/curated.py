@@ -18,6 +18,13 @@ Review site lineage::
 
     business -> + newname (outer quotes removed)          -> business
     user_raw -> friend edges, elite years, user profile
+
+When the session sets ``larder.curated.dir`` to a folder written by the
+curation jobs (one folder per table, as ``curate_menus_job`` and
+``curate_reviews_job`` write them), the curated tables are read from there
+instead of being derived again: on a large archive the purges then run once
+per refresh, not once per query.  Raw tables are always read from the table
+root.
 """
 
 from __future__ import annotations
@@ -27,8 +34,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder import schemas
 from larder.operators import enrich, integrity, normalize
-from larder.sources.tables import read_table
+from larder.sources.tables import conform, read_table
+
+CURATED_DIR_KEY = "larder.curated.dir"
+
+
+def _written(spark: SparkSession, name: str, schema) -> DataFrame | None:
+    """The curated table ``name`` from ``larder.curated.dir``, if that is set."""
+    folder = spark.conf.get(CURATED_DIR_KEY, None)
+    if not folder:
+        return None
+    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}"), schema)
 
 
 class Archive:
@@ -58,23 +76,28 @@ class Archive:
     # Curated tables.
     @cached_property
     def dish(self) -> DataFrame:
-        return enrich.with_price_range(self.raw_dish)
+        written = _written(self.spark, "dish", schemas.CURATED_DISH)
+        return written if written is not None else enrich.with_price_range(self.raw_dish)
 
     @cached_property
     def menu_enriched(self) -> DataFrame:
-        return enrich.enrich_menu(self.raw_menu)
+        written = _written(self.spark, "menu_enriched", schemas.MENU_ENRICHED)
+        return written if written is not None else enrich.enrich_menu(self.raw_menu)
 
     @cached_property
     def menu(self) -> DataFrame:
-        return normalize.split_menu_core(self.menu_enriched)
+        written = _written(self.spark, "menu", schemas.CURATED_MENU)
+        return written if written is not None else normalize.split_menu_core(self.menu_enriched)
 
     @cached_property
     def location(self) -> DataFrame:
-        return normalize.split_menu_location(self.menu_enriched)
+        written = _written(self.spark, "location", schemas.LOCATION)
+        return written if written is not None else normalize.split_menu_location(self.menu_enriched)
 
     @cached_property
     def currency(self) -> DataFrame:
-        return normalize.split_menu_currency(self.menu_enriched)
+        written = _written(self.spark, "currency", schemas.CURRENCY)
+        return written if written is not None else normalize.split_menu_currency(self.menu_enriched)
 
     @cached_property
     def pages_purged(self) -> DataFrame:
@@ -83,7 +106,8 @@ class Archive:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return enrich.with_orientation(self.pages_purged)
+        written = _written(self.spark, "menu_page", schemas.CURATED_MENU_PAGE)
+        return written if written is not None else enrich.with_orientation(self.pages_purged)
 
     @cached_property
     def items_dish_purged(self) -> DataFrame:
@@ -97,6 +121,9 @@ class Archive:
         The page purge runs against the purged pages, so removing a menu's
         pages cascades to their items.
         """
+        written = _written(self.spark, "menu_item", schemas.MENU_ITEM)
+        if written is not None:
+            return written
         return integrity.purge_orphans(
             self.items_dish_purged, self.pages_purged, "menu_page_id", "id",
             keys_from=self.raw_items,
@@ -124,19 +151,23 @@ class ReviewSite:
 
     @cached_property
     def business(self) -> DataFrame:
-        return enrich.with_clean_name(self.raw_business)
+        written = _written(self.spark, "business", schemas.CURATED_BUSINESS)
+        return written if written is not None else enrich.with_clean_name(self.raw_business)
 
     @cached_property
     def friend(self) -> DataFrame:
-        return normalize.friend_edges(self.users)
+        written = _written(self.spark, "friend", schemas.FRIEND)
+        return written if written is not None else normalize.friend_edges(self.users)
 
     @cached_property
     def elite(self) -> DataFrame:
-        return normalize.elite_years(self.users)
+        written = _written(self.spark, "elite", schemas.ELITE)
+        return written if written is not None else normalize.elite_years(self.users)
 
     @cached_property
     def user_profile(self) -> DataFrame:
-        return normalize.user_profile(self.users)
+        written = _written(self.spark, "user_profile", schemas.USER_PROFILE)
+        return written if written is not None else normalize.user_profile(self.users)
 
     @cached_property
     def rated_reviews(self) -> DataFrame:
