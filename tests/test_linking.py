@@ -30,3 +30,25 @@ def test_resolution_contains_every_case_only_link(spark):
     assert len(pairs) == len(set(pairs))
     assert strict <= set(pairs)
     assert {p for p, r in zip(pairs, resolved) if r.method == "case"} == strict
+
+
+def test_links_ignore_the_case_of_places(spark, tmp_path):
+    import os
+    import shutil
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    source = data_dir("sf0.01")
+    changed = tmp_path / "tables"
+    changed.mkdir()
+    for name in ("business", "menu"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), changed / f"{name}.parquet")
+    menu = pq.read_table(changed / "menu.parquet")
+    lowered = menu.set_column(menu.schema.get_field_index("place"), "place", pc.utf8_lower(menu["place"]))
+    pq.write_table(lowered, changed / "menu.parquet")
+
+    def links(root):
+        return {(r.menu_id, r.business_id) for r in reviews.menu_business_links(spark, str(root)).collect()}
+
+    assert links(changed) == links(source)
