@@ -1,0 +1 @@
+"""Column expressions built from Spark's own functions."""

@@ -1,0 +1 @@
+"""Jobs that write curated tables: single-table jobs and the two curation jobs."""

@@ -1,0 +1 @@
+"""Reading tables with schema checks, and writing tables and snapshots."""
