@@ -103,3 +103,11 @@ def test_command_line_curates_reviews(spark, tmp_path, capsys):
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert set(printed) == {"business", "friend", "elite", "user_profile"}
     assert int(printed["user_profile"]) == spark.read.parquet(str(tmp_path / "curated" / "user_profile")).count()
+
+
+def test_preview_never_writes_the_curated_dish_table(spark):
+    root = data_dir("sf0.001")
+    with pytest.raises(sinks.UnsafeOverwrite):
+        curation.dish_range_preview(spark, root, target=curation.curated_path(spark, root, "dish"))
+    rows = curation.dish_range_preview(spark, root, n=7).collect()
+    assert len(rows) == 7 and all(r.range is not None for r in rows)
