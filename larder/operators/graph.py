@@ -154,6 +154,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: floa
                 break
         # Checkpointed so the result no longer depends on the edge table.
         final = ranks.select(node, "rank").checkpoint(eager=True)
+        ranks.unpersist()
     finally:
         if table:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
