@@ -41,7 +41,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 SHORT_SHARE = 8
 GROUPS = 4096
 # Pieces of one length are numbered in slices of about this many.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 1_000
 
 
 class Encoder:
@@ -208,12 +208,12 @@ def packed(docs: DataFrame, folder: str | None = None, size: int = SEQUENCE) ->
     environment names in ``TOKENIZER_DIR``.  Repeated rows are packed each.
     """
     cut = settled(pieces(docs, folder or os.environ["TOKENIZER_DIR"], size))
-    slices = 1 + cut.count() // SLICE_ROWS
-    cut = cut.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
-    in_slice = settled(cut.groupBy("length", "slice").agg(F.count("*").alias("n")))
     counts = np.zeros(size + 1, np.int64)
-    for length, n in in_slice.groupBy("length").agg(F.sum("n")).collect():
+    for length, n in cut.groupBy("length").count().collect():
         counts[length] = n
+    slices = F.get(F.lit((1 + counts // SLICE_ROWS).tolist()), F.col("length").cast("int"))
+    cut = cut.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), slices))
+    in_slice = settled(cut.groupBy("length", "slice").agg(F.count("*").alias("n")))
     places = np.array(sorted(Plan(counts, size).places), np.int64).reshape(-1, 5)
     shared = docs.sparkSession.sparkContext.broadcast(places)
 
