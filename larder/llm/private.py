@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.spans import listing
 from larder.llm.tables import read, settled, sized
 
 # Kinds in the order in which spans at one place are listed.  Possessive
@@ -160,12 +161,6 @@ def masked(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     return reduce(without, MASK_ORDER, out).select(docs.columns)
 
 
-def _listed(spans: Column) -> Column:
-    names = F.array(*map(F.lit, KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
-
-
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document: counts per kind and the list of places."""
     found = personal_data(read(spark, tables, "documents"))
@@ -174,5 +169,5 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
     fixed = F.filter("spans", lambda s: s["kind"] < len(PATTERNS))
-    return found.select("doc_id", *map(count, PATTERNS), F.sha2(_listed(fixed), 256).alias("base_sha256"),
-                        _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, PATTERNS), F.sha2(listing(fixed, KINDS), 256).alias("base_sha256"),
+                        listing(F.col("spans"), KINDS).alias("spans"))
