@@ -103,20 +103,30 @@ def disclosing_terms(docs: DataFrame, spans: DataFrame, disclosure: float = DISC
 
     With ``n`` documents, ``v`` contexts of the value, ``t`` documents with the
     word and ``b`` contexts with both, that share is ``log(n b / (v t)) / log(n / v)``.
+    It only falls with ``t``, so documents that have the word in a context already
+    rule out most words; ``t`` itself is counted over all documents for the rest.
     """
-    contexts = settled(spans.select(F.explode("spans").alias("s")).select(
-        F.lower("s.value").alias("value"), F.lower("s.context").alias("context")).distinct())
+    n = F.lit(float(max(2, docs.count())))
+
+    def disclosed(pairs: DataFrame) -> DataFrame:
+        share = F.log(n * F.col("b") / (F.col("v") * F.col("t"))) / F.log(n / F.col("v"))
+        return pairs.where((F.col("v") < n) & (share > disclosure))
+
+    near = settled(spans.select("key", F.explode("spans").alias("s")).select(
+        "key", F.lower("s.value").alias("value"), F.lower("s.context").alias("context")))
+    in_contexts = near.select("key", F.explode(F.regexp_extract_all("context", F.lit(_WORDS), F.lit(0))).alias(
+        "term")).distinct().groupBy("term").agg(F.count("*").alias("t"))
+    contexts = near.select("value", "context").distinct()
     seen = contexts.groupBy("value").agg(F.count("*").alias("v")).where(F.col("v") >= SUPPORT)
     beside = contexts.join(seen, "value").select("value", "v", F.explode(F.array_distinct(
         F.regexp_extract_all("context", F.lit(_WORDS), F.lit(0)))).alias("term"))
-    pairs = settled(beside.groupBy("value", "v", "term").agg(F.count("*").alias("b")).where(F.col("b") >= SUPPORT))
+    pairs = beside.groupBy("value", "v", "term").agg(F.count("*").alias("b")).where(F.col("b") >= SUPPORT)
+    pairs = settled(disclosed(pairs.join(in_contexts, "term")).drop("t"))
     wanted = sized(settled(pairs.select("term").distinct()))
     words = docs.select(F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(_WORDS), F.lit(0)))).alias("term"))
     frequency = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("t"))
-    n = F.lit(float(max(2, docs.count())))
-    share = F.log(n * F.col("b") / (F.col("v") * F.col("t"))) / F.log(n / F.col("v"))
-    return pairs.join(frequency, "term").where((F.col("v") < n) & (share > disclosure)).select("value", "term")
+    return disclosed(pairs.join(frequency, "term")).select("value", "term")
 
 
 def term_patterns(docs: DataFrame, spans: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
