@@ -6,6 +6,8 @@ code generation and never call Python per row.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -112,17 +114,22 @@ def city_key(c: ColumnOrName) -> Column:
     return F.upper(strip_space(c))
 
 
-# Latin letters with accents and their plain forms, position by position:
-# uppercase A (6 forms), C, E (4), I (4), N, O (6), U (4), Y, then the
-# lowercase letters in the same order plus y with diaeresis.
-ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
-UNACCENTED = "AAAAAACEEEEIIIINOOOOOOUUUUYaaaaaaceeeeiiiinoooooouuuuyy"
+def _plain_letters() -> dict[str, str]:
+    """Letters that Unicode composes of a base letter and marks, up to Greek Extended, and their base."""
+    letters = map(chr, range(0x00C0, 0x2000))
+    bases = {c: unicodedata.normalize("NFD", c)[0] for c in letters if unicodedata.decomposition(c)}
+    # Strokes and the dotless i are not marks to Unicode, but readers drop them alike.
+    return {c: b for c, b in bases.items() if b != c and b.isalpha()} | dict(zip("ØøŁłĐđı", "OoLlDdi", strict=True))
+
+
+_PLAIN = _plain_letters()
 
 
 def loose_name_key(c: ColumnOrName) -> Column:
     """A name reduced to lower-case unaccented letters and digits, with every
     run of other characters (spaces, brackets, quotes, punctuation) as one
-    space: '[THE CAFÉ  Straße]' and 'the cafe strasse' give the same key."""
-    plain = F.translate(F.replace(_col(c), F.lit("ß"), F.lit("ss")), ACCENTED, UNACCENTED)
-    spaced = F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " ")
-    return F.trim(spaced)
+    space: '[THE CAFÉ  Straße]' and 'the cafe strasse' give the same key.
+    Accents count for nothing whether composed with their letter or not."""
+    unmarked = F.regexp_replace(F.replace(_col(c), F.lit("ß"), F.lit("ss")), r"\p{M}+", "")
+    plain = F.translate(unmarked, "".join(_PLAIN), "".join(_PLAIN.values()))
+    return F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " "))

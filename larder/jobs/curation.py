@@ -11,14 +11,15 @@ wrote (see :mod:`larder.jobs.runner`).  The two curation jobs chain them:
   business names, friend edges and elite years, then user profiles once those
   three have been written.
 
-Targets default to folders under :func:`larder.session.dataset_folder`; every
-run replaces them, so a job stopped half-way is recovered by running it again.
-Raw inputs are only read.
+A run without a target writes to a new folder (:func:`larder.session.run_folder`),
+so jobs never get in each other's way; a given target is replaced, so a job
+stopped half-way is recovered by running it again.  Raw inputs are only read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,27 +27,21 @@ from pyspark.sql import functions as F
 from larder import schemas
 from larder.jobs.runner import Snapshots, now_utc, row_counts, run_table_job
 from larder.operators import enrich, integrity, normalize
-from larder.plans.curated import CURATED_VIEWS_SQL, Archive, ReviewSite
-from larder.session import dataset_folder
+from larder.plans.curated import CURATED_DIR_KEY, CURATED_VIEWS_SQL, Archive, ReviewSite
+from larder.session import run_folder
 from larder.sources import sinks
-from larder.sources.tables import read_table
+from larder.sources.tables import load_table
 
 
-def curated_path(spark: SparkSession, root: str, name: str) -> str:
-    return dataset_folder(spark, root, "curated", name)
-
-
-def default_snapshots(spark: SparkSession, root: str,
-                      run_time: dt.datetime | None = None) -> Snapshots:
-    return Snapshots(dataset_folder(spark, root, "snapshots"), run_time or now_utc())
+def default_snapshots(target: str, run_time: dt.datetime | None = None) -> Snapshots:
+    """Snapshots beside the table that a job writes."""
+    return Snapshots(f"{posixpath.dirname(target.rstrip('/'))}/_snapshots", run_time or now_utc())
 
 
 def _job(spark, root, source, transform, name, schema, target, snapshots, **kw) -> DataFrame:
-    return run_table_job(
-        source, transform, target or curated_path(spark, root, name), schema,
-        label=name, snapshots=snapshots if snapshots is not None else default_snapshots(spark, root),
-        **kw,
-    )
+    target = target or f"{run_folder(spark, root)}/{name}"
+    return run_table_job(source, transform, target, schema, label=name,
+                         snapshots=snapshots or default_snapshots(target), **kw)
 
 
 # ---------------------------------------------------------------------------
@@ -61,16 +56,21 @@ def dish_range_job(spark: SparkSession, root: str, target: str | None = None,
                 schemas.CURATED_DISH, target, snapshots)
 
 
+def refuse_curated(spark: SparkSession, target: str) -> None:
+    """Stop a trial run from writing into the curated tables that queries read."""
+    curated = spark.conf.get(CURATED_DIR_KEY, None)
+    if curated and sinks.same_place(spark, curated, target):
+        raise sinks.UnsafeOverwrite("a preview must not write a curated table")
+
+
 def dish_range_preview(spark: SparkSession, root: str, n: int = 100,
                        order_by: str | None = None, target: str | None = None) -> DataFrame:
     """Trial run of the dish range job on ``n`` rows, written to a preview target.
 
-    The preview never writes the curated dish table.
+    The preview never writes the curated dish table in use (``larder.curated.dir``).
     """
-    final = curated_path(spark, root, "dish")
-    preview = target or dataset_folder(spark, root, "preview", "dish")
-    if sinks.normalise_path(preview) == sinks.normalise_path(final):
-        raise sinks.UnsafeOverwrite("a preview must not write the curated dish table")
+    preview = target or f"{run_folder(spark, root)}/dish_preview"
+    refuse_curated(spark, preview)
     a = Archive(spark, root)
     return run_table_job(a.raw_dish, enrich.with_price_range, preview, schemas.CURATED_DISH,
                          label="dish_preview", snapshots=None, limit=n, order_by=order_by)
@@ -119,7 +119,7 @@ def elite_years_job(spark: SparkSession, root: str, target: str | None = None,
 def user_profile_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Every user column except the friend list."""
     r = ReviewSite(spark, root)
-    out = target or curated_path(spark, root, "user_profile")
+    out = target or f"{run_folder(spark, root)}/user_profile"
     sinks.overwrite_table(normalize.user_profile(r.users), out, schemas.USER_PROFILE)
     return spark.read.parquet(out)
 
@@ -127,7 +127,7 @@ def user_profile_job(spark: SparkSession, root: str, target: str | None = None)
 def _split_job(spark: SparkSession, root: str, name: str, split, schema,
                target: str | None) -> DataFrame:
     enriched = menu_enrich_job(spark, root)
-    out = target or curated_path(spark, root, name)
+    out = target or f"{run_folder(spark, root)}/{name}"
     sinks.overwrite_table(split(enriched), out, schema)
     return spark.read.parquet(out)
 
@@ -155,9 +155,9 @@ def promote_staged_table(spark: SparkSession, root: str, staged: str | None = No
     is given.
     """
     if staged is None:
-        staged = dataset_folder(spark, root, "staged", "dish")
+        staged = f"{run_folder(spark, root)}/staged_dish"
         dish_range_job(spark, root, target=staged)
-    final = final or curated_path(spark, root, "dish")
+    final = final or f"{run_folder(spark, root)}/dish"
     return sinks.promote_table(spark, staged, final)
 
 
@@ -165,7 +165,7 @@ def stage_snapshot(spark: SparkSession, root: str, snapshot_root: str | None = N
                    run_time: dt.datetime | None = None, label: str = "dish") -> DataFrame:
     """Dump the raw dish rows as JSON lines and read the snapshot back."""
     dish = Archive(spark, root).raw_dish
-    where = snapshot_root or dataset_folder(spark, root, "snapshots")
+    where = snapshot_root or run_folder(spark, root)
     path = sinks.write_snapshot(dish, where, run_time or now_utc(), label)
     return sinks.read_snapshot(spark, path, dish.schema)
 
@@ -174,12 +174,13 @@ def review_load(spark: SparkSession, root: str, target: str | None = None,
                 quarantine: str | None = None) -> DataFrame:
     """Load raw reviews into the curated review table, one row per review_id.
 
-    The input must match the declared review schema.  Reviews without a
+    Every input file must match the declared review schema.  Reviews without a
     rating go to a quarantine table instead, once per review_id.
     """
-    raw = read_table(spark, root, "review")
-    out = target or curated_path(spark, root, "review")
-    held = quarantine or curated_path(spark, root, "review_quarantine")
+    raw = load_table(spark, root, "review")
+    base = run_folder(spark, root)
+    out = target or f"{base}/review"
+    held = quarantine or f"{base}/review_quarantine"
     rated = enrich.once_per_key(raw.where(F.col("stars").isNotNull()), "review_id")
     unrated = enrich.once_per_key(raw.where(F.col("stars").isNull()), "review_id")
     sinks.overwrite_table(unrated, held, schemas.REVIEW)
@@ -199,12 +200,10 @@ def curate_menus_job(spark: SparkSession, root: str, target_root: str | None = N
     menus (written as the curated pages), and the item purge against the
     written pages; the menu is enriched once and split three ways.
     """
-    def path(name: str) -> str:
-        return f"{target_root.rstrip('/')}/{name}" if target_root else curated_path(spark, root, name)
-
-    snaps = snapshots if snapshots is not None else default_snapshots(spark, root)
+    base = (target_root or run_folder(spark, root)).rstrip("/")
+    snaps = snapshots or default_snapshots(f"{base}/dish")
     a = Archive(spark, root)
-    paths = {name: path(name) for name in ("dish", "menu", "location", "currency", "menu_page", "menu_item")}
+    paths = {name: f"{base}/{name}" for name in ("dish", "menu", "location", "currency", "menu_page", "menu_item")}
 
     dish_range_job(spark, root, target=paths["dish"], snapshots=snaps)
     items_with_dish = integrity.purge_orphans(a.raw_items, a.raw_dish, "dish_id", "id")
@@ -215,7 +214,7 @@ def curate_menus_job(spark: SparkSession, root: str, target_root: str | None = N
     run_table_job(items, lambda df: df, paths["menu_item"], schemas.MENU_ITEM,
                   label="menu_item", snapshots=None)
 
-    enriched = menu_enrich_job(spark, root, target=path("menu_enriched"), snapshots=snaps)
+    enriched = menu_enrich_job(spark, root, snapshots=snaps)
     sinks.overwrite_table(normalize.split_menu_core(enriched), paths["menu"], schemas.CURATED_MENU)
     sinks.overwrite_table(normalize.split_menu_location(enriched), paths["location"], schemas.LOCATION)
     sinks.overwrite_table(normalize.split_menu_currency(enriched), paths["currency"], schemas.CURRENCY)
@@ -230,11 +229,9 @@ def curate_reviews_job(spark: SparkSession, root: str, target_root: str | None =
     profiles only after all three succeeded (an error in any of them stops
     the job before the profiles are touched).
     """
-    def path(name: str) -> str:
-        return f"{target_root.rstrip('/')}/{name}" if target_root else curated_path(spark, root, name)
-
-    snaps = snapshots if snapshots is not None else default_snapshots(spark, root)
-    paths = {name: path(name) for name in ("business", "friend", "elite", "user_profile")}
+    base = (target_root or run_folder(spark, root)).rstrip("/")
+    snaps = snapshots or default_snapshots(f"{base}/business")
+    paths = {name: f"{base}/{name}" for name in ("business", "friend", "elite", "user_profile")}
     business_name_job(spark, root, target=paths["business"], snapshots=snaps)
     friend_edges_job(spark, root, target=paths["friend"], snapshots=snaps)
     elite_years_job(spark, root, target=paths["elite"], snapshots=snaps)

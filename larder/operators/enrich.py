@@ -48,12 +48,3 @@ def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
     every column of ``df``.
     """
     return df.dropDuplicates(list(keys))
-
-
-def with_decade(df: DataFrame, date_col: str, name: str = "decade") -> DataFrame:
-    return df.withColumn(name, C.decade(date_col))
-
-
-def null_default(df: DataFrame, column: str, default) -> DataFrame:
-    """Replace NULL in ``column`` by a constant."""
-    return df.withColumn(column, F.coalesce(F.col(column), F.lit(default)))

@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from larder.session import ensure_checkpoint_dir
 
 
+# Neighbours of one node that meet each other in one go.
+PAIR_BLOCK = 1_000
+
+
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Each undirected edge once as ``(a, b)`` with ``a > b``; self loops dropped."""
     return (
@@ -89,22 +93,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: float = 0.85,
-             tol: float | None = None, max_iter: int = 200, checkpoint_every: int = 5,
-             bucket_from_edges: int = 5_000_000) -> DataFrame:
+             tol: float | None = None, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
     """``(node, rank)`` of the stationary PageRank vector; ranks sum to 1.
 
     ``edges`` holds distinct directed edges ``(src, dst)`` between nodes.
     Rank of nodes without out-edges is spread evenly over all nodes.  Stops
     when the L1 change of an iteration is below ``tol``; by default
     ``1e-6 / N``, small against the smallest possible rank ``(1 - d) / N``
-    whatever the number of nodes N.
-
-    A graph of at least ``bucket_from_edges`` edges has its weighted edges
-    written once as a table bucketed by source, so every round joins them to
-    the ranks without shuffling the edges: only the ranks (one row per node)
-    and the per-node contributions move; the table is dropped when the ranks
-    are final.  Smaller edge lists stay a checkpoint that adaptive execution
-    may broadcast.  Each round's ranks are
+    whatever the number of nodes N, and fails if ``max_iter`` rounds do not
+    get there.
+
+    The weighted edges are written once as a table bucketed by source, so
+    every round joins them to the ranks without shuffling the edges: only the
+    ranks (one row per node) and the per-node contributions move; the table is
+    dropped when the ranks are final.  Each round's ranks are
     cached; every ``checkpoint_every`` rounds they are written as a reliable
     checkpoint, so recomputing lost ranks never replays more rounds.
     """
@@ -119,14 +121,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: floa
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = edges.join(outdeg, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")
-    ).checkpoint(eager=True)
-    table = None
-    if weighted.count() >= bucket_from_edges:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        table = f"larder_rank_links_{uuid.uuid4().hex}"
-        weighted.write.bucketBy(buckets, "src").mode("errorifexists").saveAsTable(table)
+    )
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"larder_rank_links_{uuid.uuid4().hex}"
+    weighted.write.bucketBy(buckets, "src").mode("errorifexists").saveAsTable(table)
     try:
-        links = spark.table(table) if table else weighted
+        links = spark.table(table)
         flags = ids.join(outdeg.select(F.col("src").alias(node), F.lit(False).alias("_dangling")), node, "left")
         flags = flags.select(node, F.coalesce("_dangling", F.lit(True)).alias("_dangling")).checkpoint(eager=True)
         ranks = flags.select(node, "_dangling", F.lit(1.0 / n).alias("rank"))
@@ -152,12 +152,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", damping: floa
             ranks = following
             if change < tol:
                 break
+        else:
+            raise RuntimeError(f"ranks did not converge in {max_iter} rounds")
         # Checkpointed so the result no longer depends on the edge table.
         final = ranks.select(node, "rank").checkpoint(eager=True)
         ranks.unpersist()
     finally:
-        if table:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     return final
 
 
@@ -209,10 +210,17 @@ def second_degree(nodes: DataFrame, edges: DataFrame, node: str = "id", hubs: in
     ).checkpoint(eager=True)
     n = node_masks.count()
 
-    # Pairs through non-hub middle nodes.
-    light = flagged.where(F.col("_bit").isNull()).select(F.col("src").alias("_mid"), F.col("dst").alias("_end"))
+    # Pairs through non-hub middle nodes.  Each neighbour list is cut into blocks
+    # and every two blocks meet on their own, so no task pairs a whole list.
+    blocks = degree.select(F.col(node).alias("src"), F.ceil(F.col("friends") / PAIR_BLOCK).alias("_blocks"))
+    light = flagged.where(F.col("_bit").isNull()).join(blocks, "src").select(
+        F.col("src").alias("_mid"), F.col("dst").alias("_end"),
+        F.pmod(F.xxhash64("dst"), F.col("_blocks")).alias("_own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_other_block"))
+    left = light.withColumnsRenamed({"_own": "_first", "_other_block": "_second"})
+    right = light.withColumnsRenamed({"_own": "_second", "_other_block": "_first"})
     pairs = (
-        light.alias("x").join(light.alias("y"), "_mid")
+        left.alias("x").join(right.alias("y"), ["_mid", "_first", "_second"])
         .where(F.col("x._end") != F.col("y._end"))
         .select(F.col("x._end").alias(node), F.col("y._end").alias("_other"))
         .distinct()
@@ -238,7 +246,8 @@ def second_degree(nodes: DataFrame, edges: DataFrame, node: str = "id", hubs: in
     missing = subset.select(
         (F.lit(full).cast("long").bitwiseXOR(F.col("mask"))).alias("mask"), "subset_users"
     )
-    via_hubs = node_masks.join(missing, "mask", "left").select(
+    # At most one row per mask, a number fixed by ``hubs``.
+    via_hubs = node_masks.join(F.broadcast(missing), "mask", "left").select(
         node, "mask",
         F.when(F.col("mask") != 0, F.lit(n) - F.col("subset_users")).otherwise(F.lit(0)).alias("_hub_reach"),
     )

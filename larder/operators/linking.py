@@ -98,25 +98,24 @@ def resolve_names(menus: DataFrame, businesses: DataFrame, min_fuzzy_length: int
     b = businesses.where(F.col("newname").isNotNull()).select(
         "business_id", "newname", C.loose_name_key("newname").alias("_key")).distinct()
 
-    exact = m.join(b, "_key").where(F.col("_key") != "").select(
-        "menu_id", "business_id", "place", "newname",
-        F.when(C.upper_key("place") == C.upper_key("newname"), F.lit("case"))
-        .otherwise(F.lit("normalized")).alias("method"),
-    )
+    def links(pairs: DataFrame, step: int) -> DataFrame:
+        return pairs.select("menu_id", "business_id", F.struct(F.lit(step).alias("step"), "place", "newname").alias("_by"))
+
+    same_case = links(upper_name_join(m.drop("_key"), b.drop("_key")), 0)
+    same_key = links(m.where("_key != ''").join(b, "_key"), 1)
+
+    def variants(names: DataFrame, key: str) -> DataFrame:
+        keys = names.select(F.col("_key").alias(key)).distinct().where(F.length(key) >= min_fuzzy_length)
+        return keys.select(key, F.explode(_deletions(key)).alias("_v"))
 
-    m_keys = m.select("_key").distinct().where(F.length("_key") >= min_fuzzy_length)
-    b_keys = b.select("_key").distinct().where(F.length("_key") >= min_fuzzy_length)
-    m_only = m_keys.join(b_keys, "_key", "left_anti")
-    b_only = b_keys.join(m_keys, "_key", "left_anti")
-    m_var = m_only.select(F.col("_key").alias("_mkey"), F.explode(_deletions("_key")).alias("_v"))
-    b_var = b_only.select(F.col("_key").alias("_bkey"), F.explode(_deletions("_key")).alias("_v"))
     close = (
-        m_var.join(b_var, "_v").select("_mkey", "_bkey").distinct()
-        .where(F.levenshtein("_mkey", "_bkey") <= 1)
-    )
-    fuzzy = (
-        close.join(m.withColumnRenamed("_key", "_mkey"), "_mkey")
-        .join(b.withColumnRenamed("_key", "_bkey"), "_bkey")
-        .select("menu_id", "business_id", "place", "newname", F.lit("one_edit").alias("method"))
+        variants(m, "_mkey").join(variants(b, "_bkey"), "_v").select("_mkey", "_bkey").distinct()
+        .where(F.levenshtein("_mkey", "_bkey") == 1)
     )
-    return exact.unionByName(fuzzy)
+    one_edit = links(close.join(m.withColumnRenamed("_key", "_mkey"), "_mkey")
+                     .join(b.withColumnRenamed("_key", "_bkey"), "_bkey"), 2)
+    strictest = same_case.unionByName(same_key).unionByName(one_edit).groupBy("menu_id", "business_id").agg(
+        F.min("_by").alias("_by"))
+    methods = F.array(F.lit("case"), F.lit("normalized"), F.lit("one_edit"))
+    return strictest.select("menu_id", "business_id", "_by.place", "_by.newname",
+                            F.get(methods, F.col("_by.step")).alias("method"))

@@ -2,23 +2,16 @@
 
 * :func:`distinct_estimate` - HyperLogLog sketches (Apache DataSketches, as
   built into Spark) per group: fixed memory per group, mergeable map-side.
-* :func:`heavy_hitters` - values holding at least a given share of all rows,
-  found without shuffling the rows: each partition keeps its ``k`` most
-  frequent values (a mergeable summary in the spirit of Misra and Gries),
-  the summaries bound every value's true count, and only the few values that
-  can still reach the share are counted exactly in a second pass.
+* :func:`heavy_hitters` - values holding at least a given share of all rows;
+  each task counts its own rows first, so only counts are shuffled.
 * :func:`hash_sample` - a Bernoulli sample decided by a seeded hash of a key,
   so the same seed and input give the same sample on any partitioning.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def distinct_estimate(col: str, lg_k: int = 12) -> Column:
@@ -30,63 +23,14 @@ def distinct_estimate(col: str, lg_k: int = 12) -> Column:
     return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))).cast("bigint")
 
 
-_SUMMARY = T.StructType([
-    T.StructField("value", T.LongType(), False),
-    T.StructField("count", T.LongType(), False),
-])
-
-
-def _partition_top_k(column: str, k: int):
-    """Per partition: the ``k`` most frequent values and their counts.
-
-    A value left out has a count no larger than the k+1-th largest, so at
-    most ``rows / (k + 1)`` of the partition.
-    """
-    def summarise(batches):
-        counts = [pdf[column].value_counts() for pdf in batches]
-        if not counts:
-            return
-        merged = pd.concat(counts).groupby(level=0).sum()
-        top = merged.nlargest(k)
-        yield pd.DataFrame({"value": top.index.to_numpy(dtype="int64"),
-                            "count": top.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float,
-                  slack: float = 0.1) -> DataFrame:
-    """Values of a bigint ``column`` holding at least ``min_share`` of all rows.
-
-    Returns ``(value, rows, share)`` with exact counts; rows with a NULL value
-    count in the total but are never listed.
+def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
+    """``(value, rows, share)`` of the values holding at least ``min_share`` of all rows.
 
-    Each partition keeps its ``k = ceil(1 / (slack * min_share))`` most
-    frequent values.  A dropped value counts at most ``1 / k`` of its
-    partition, so summing the kept counts under-counts a value by at most
-    ``slack * min_share`` of all rows, and only values whose kept
-    count reaches ``(1 - slack) * min_share`` can qualify.  There are at most
-    ``1 / ((1 - slack) * min_share)`` of them, a bound fixed by the
-    parameters, which is what allows broadcasting them for the exact recount.
+    Rows with a NULL value count in the total but are never listed.
     """
-    k = math.ceil(1.0 / (slack * min_share))
-    # NULLs are left out of the summaries (pandas would see the column as
-    # floats) and counted in the total separately.
-    present = df.select(column).where(F.col(column).isNotNull())
-    summary = present.mapInPandas(_partition_top_k(column, k), _SUMMARY)
-    n = df.agg(F.count(F.lit(1))).scalar()
-    kept = summary.groupBy("value").agg(F.sum("count").alias("kept"))
-    cutoff = F.lit(1.0 - slack) * F.lit(min_share) * n
-    candidates = kept.where(F.col("kept") >= cutoff).select(F.col("value").alias(column))
-    exact = (
-        present
-        .join(F.broadcast(candidates), column, "left_semi")
-        .groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    )
-    share = F.col("rows") / n
-    return exact.select(F.col(column).alias("value"), "rows", share.alias("share")).where(
-        F.col("share") >= F.lit(min_share)
-    )
+    total = df.agg(F.count(F.lit(1))).scalar()
+    counted = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.withColumn("share", F.col("rows") / total).where(F.col("share") >= F.lit(min_share))
 
 
 def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Friends of one user that meet the user's reviews in one go.
+FRIEND_BLOCK = 1_000
+
+
 def friend_review_pairs(edges: DataFrame, reviews: DataFrame, keys: list[str],
                         carry: list[str]) -> DataFrame:
     """One row per (edge, review r by its user, review f by its friend) with
@@ -43,9 +47,21 @@ def friend_review_pairs(edges: DataFrame, reviews: DataFrame, keys: list[str],
             *[F.col(c).alias(f"{prefix}{c}") for c in carry],
         )
 
-    others = edges.where(F.col("user_id") != F.col("friend_id"))
+    # Only edges between two users with such reviews can pair any.  A user with
+    # many friends has them cut into blocks, each meeting the reviews on its own.
+    active = candidates.select("user_id").distinct()
+    others = (
+        edges.where(F.col("user_id") != F.col("friend_id"))
+        .join(active, "user_id", "left_semi")
+        .join(active.withColumnRenamed("user_id", "friend_id"), "friend_id", "left_semi")
+    )
+    blocks = others.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / FRIEND_BLOCK).alias("_blocks"))
+    dealt = others.join(blocks, "user_id").withColumn(
+        "_block", F.pmod(F.xxhash64("friend_id"), F.col("_blocks"))).drop("_blocks")
+    own = side(candidates, "user_id", "r_").join(blocks, "user_id").withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))).drop("_blocks")
     across = (
-        others.join(side(candidates, "user_id", "r_"), "user_id")
+        dealt.join(own, ["user_id", "_block"]).drop("_block")
         .join(side(candidates, "friend_id", "f_"), ["friend_id", *keys])
     )
     selves = edges.where(F.col("user_id") == F.col("friend_id"))

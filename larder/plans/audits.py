@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder import schemas
 from larder.operators import enrich, integrity
@@ -75,26 +76,12 @@ def items_missing_dish(spark: SparkSession, root: str) -> DataFrame:
     return integrity.missing_parent_report(a.raw_items, a.raw_dish, "dish_id", "id")
 
 
-ITEMS_MISSING_DISH_SQL = """
-SELECT d.name, mi.dish_id, d.id
-FROM menu_item mi FULL OUTER JOIN dish d ON mi.dish_id = d.id
-WHERE d.id IS NULL AND mi.dish_id IS NOT NULL
-"""
-
-
 def pages_missing_menu(spark: SparkSession, root: str) -> DataFrame:
     """One row per raw page pointing to a menu that the menu table lacks."""
     a = Archive(spark, root)
     return integrity.missing_parent_report(a.raw_pages, a.raw_menu, "menu_id", "id")
 
 
-PAGES_MISSING_MENU_SQL = """
-SELECT m.name, mp.menu_id, m.id
-FROM menu m FULL OUTER JOIN menu_page mp ON m.id = mp.menu_id
-WHERE mp.menu_id IS NOT NULL AND m.id IS NULL
-"""
-
-
 def pages_without_items(spark: SparkSession, root: str) -> DataFrame:
     """Raw pages that no raw item points to."""
     a = Archive(spark, root)
@@ -102,35 +89,34 @@ def pages_without_items(spark: SparkSession, root: str) -> DataFrame:
     return pages.select(F.lit(None).cast("bigint").alias("menu_page_id"), "id")
 
 
-PAGES_WITHOUT_ITEMS_SQL = """
-SELECT mi.menu_page_id, mp.id
-FROM menu_item mi FULL OUTER JOIN menu_page mp ON mi.menu_page_id = mp.id
-WHERE mi.menu_page_id IS NULL AND mp.id IS NOT NULL
-"""
+def _profiled(field: T.StructField) -> Column:
+    """A value as text that is equal for equal values; long texts by their digest."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, T.DoubleType):
+        value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # -0.0 is no value of its own
+    text = value.cast("string")
+    return F.when(F.length(text) > 64, F.sha2(text, 256)).otherwise(text) if isinstance(field.dataType, T.StringType) else text
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every column of ``df``.
 
-    One aggregation over the table computes all counts; its one-row result is
-    turned into one row per column.
+    Rows become (column, value) pairs that are counted per value and then per
+    column, so equal values are combined before any shuffle and no row is
+    shuffled as a whole.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_nd{i}"))
-    wide = df.agg(*aggs)
-    per_column = F.explode(F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-            F.col(f"_nd{i}").alias("distinct_count"),
-        )
-        for i, c in enumerate(df.columns)
-    ])).alias("_c")
-    return wide.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"), per_column).select(
-        "table_name", "_c.column_name", "row_count", "_c.null_count", "_c.distinct_count"
-    )
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), _profiled(f).alias("value")) for f in df.schema.fields])).alias("c"))
+    values = cells.groupBy("c.column_name", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    # A table without rows still has its columns.
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return F.broadcast(columns).join(found, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        *[F.coalesce(c, zero).alias(c) for c in ("row_count", "null_count", "distinct_count")])
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:

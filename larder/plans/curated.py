@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
@@ -81,8 +81,8 @@ class Archive:
 
     @cached_property
     def menu_enriched(self) -> DataFrame:
-        written = _written(self.spark, "menu_enriched", schemas.MENU_ENRICHED)
-        return written if written is not None else enrich.enrich_menu(self.raw_menu)
+        # Only an intermediate of the menu split, so it is never stored with the curated tables.
+        return enrich.enrich_menu(self.raw_menu)
 
     @cached_property
     def menu(self) -> DataFrame:
@@ -114,20 +114,24 @@ class Archive:
         """Items whose dish exists (or whose dish_id is NULL)."""
         return integrity.purge_orphans(self.raw_items, self.raw_dish, "dish_id", "id")
 
-    @cached_property
-    def items(self) -> DataFrame:
-        """Items that survive both purges: dish first, then page.
+    def items_where(self, condition: Column) -> DataFrame:
+        """Items that meet ``condition`` and survive both purges: dish first, then page.
 
         The page purge runs against the purged pages, so removing a menu's
-        pages cascades to their items.
+        pages cascades to their items.  The condition comes first, so every scan
+        of the items applies it; whether an item is purged depends on it alone.
         """
         written = _written(self.spark, "menu_item", schemas.MENU_ITEM)
         if written is not None:
-            return written
-        return integrity.purge_orphans(
-            self.items_dish_purged, self.pages_purged, "menu_page_id", "id",
-            keys_from=self.raw_items,
-        )
+            return written.where(condition)
+        chosen = self.raw_items.where(condition)
+        with_dish = integrity.purge_orphans(chosen, self.raw_dish, "dish_id", "id")
+        return integrity.purge_orphans(with_dish, self.pages_purged, "menu_page_id", "id", keys_from=chosen)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """All items that survive both purges."""
+        return self.items_where(F.lit(True))
 
 
 class ReviewSite:
@@ -176,8 +180,8 @@ class ReviewSite:
 
 
 # The same layers in SQL over the raw tables, for checking the DataFrame
-# plans against an independent engine (DuckDB dialect).  Purges are written
-# with outer joins and NOT IN, the way the curation statements define them.
+# plans against an independent engine (DuckDB dialect).  Purges state which
+# rows stay; rows that share an id are copies.
 CURATED_VIEWS_SQL = """
 WITH
 cur_dish AS (
@@ -199,29 +203,18 @@ cur_menu AS (
     FROM menu_enriched),
 location AS (SELECT id AS menu_id, location, location_type FROM menu_enriched),
 currency AS (SELECT id AS menu_id, currency, currency_symbol FROM menu_enriched),
-page_orphan_ids AS (
-    SELECT p.id FROM menu_page p FULL OUTER JOIN menu m ON p.menu_id = m.id
-    WHERE p.menu_id IS NOT NULL AND m.id IS NULL AND p.id IS NOT NULL),
 pages_purged AS (
-    SELECT * FROM menu_page
-    WHERE id IS NULL OR id NOT IN (SELECT id FROM page_orphan_ids)),
+    SELECT * FROM menu_page WHERE menu_id IS NULL OR menu_id IN (SELECT id FROM menu)),
 cur_page AS (
     SELECT *, CASE WHEN full_height > full_width THEN 'vertical'
                    WHEN full_height < full_width THEN 'horizontal'
                    ELSE 'N/A' END AS orientation
     FROM pages_purged),
-item_dish_orphan_ids AS (
-    SELECT i.id FROM menu_item i FULL OUTER JOIN dish d ON i.dish_id = d.id
-    WHERE i.dish_id IS NOT NULL AND d.id IS NULL AND i.id IS NOT NULL),
 items_dish_purged AS (
-    SELECT * FROM menu_item
-    WHERE id IS NULL OR id NOT IN (SELECT id FROM item_dish_orphan_ids)),
-item_page_orphan_ids AS (
-    SELECT i.id FROM items_dish_purged i FULL OUTER JOIN pages_purged p ON i.menu_page_id = p.id
-    WHERE i.menu_page_id IS NOT NULL AND p.id IS NULL AND i.id IS NOT NULL),
+    SELECT * FROM menu_item WHERE dish_id IS NULL OR dish_id IN (SELECT id FROM dish)),
 cur_item AS (
     SELECT * FROM items_dish_purged
-    WHERE id IS NULL OR id NOT IN (SELECT id FROM item_page_orphan_ids)),
+    WHERE menu_page_id IS NULL OR menu_page_id IN (SELECT id FROM pages_purged)),
 cur_business AS (SELECT *, trim(name, '"') AS newname FROM business),
 friend AS (
     SELECT user_id, unnest(string_split(friends, ',')) AS friend_id

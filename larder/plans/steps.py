@@ -9,26 +9,23 @@ and the jobs in :mod:`larder.jobs` use the same building blocks.
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.functions import columns as C
 from larder.plans.curated import CURATED_VIEWS_SQL, Archive, ReviewSite
-from larder.session import dataset_folder
+from larder.session import run_folder
 from larder.sources import sinks
-from larder.sources.tables import conform, read_query
+from larder.sources.tables import conform, load_table, read_query
 
 # ---------------------------------------------------------------------------
 # Sources and sinks.
 
 
 def read_dish_table(spark: SparkSession, root: str) -> DataFrame:
-    """The raw dish table, checked against its declared schema."""
-    return Archive(spark, root).raw_dish
+    """The raw dish table, each of its files checked against the declared schema."""
+    return load_table(spark, root, "dish")
 
 
 READ_DISH_TABLE_SQL = "SELECT * FROM dish"
@@ -55,8 +52,8 @@ CONFORMED_BUSINESSES_SQL = CURATED_VIEWS_SQL + "SELECT * FROM cur_business"
 def create_location_table(spark: SparkSession, root: str) -> DataFrame:
     """Stores the location split as a new table (never replacing one) and
     reads it back.  Each run creates its own folder."""
-    target = dataset_folder(spark, root, "created", f"location-{uuid.uuid4().hex}")
-    sinks.create_table(Archive(spark, root).location, posixpath.join(target), schemas.LOCATION)
+    target = f"{run_folder(spark, root)}/location"
+    sinks.create_table(Archive(spark, root).location, target, schemas.LOCATION)
     return spark.read.parquet(target)
 
 

@@ -12,8 +12,9 @@ on a cluster both point at shared storage:
 
 from __future__ import annotations
 
-import hashlib
+import os
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,22 +48,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for tables written by jobs that are run without a target."""
-    root = spark.conf.get(OUTPUT_DIR_KEY, None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+    """Root folder for tables written by jobs that are run without a target.
+
+    On a cluster, Spark's default warehouse is a folder on one machine only;
+    jobs refuse it rather than scatter their output.
+    """
+    root = spark.conf.get(OUTPUT_DIR_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")
+    master = spark.conf.get("spark.master", "local")
+    if not master.startswith("local") and root.rstrip("/") == f"file:{os.getcwd()}/spark-warehouse":
+        raise ValueError(f"set {OUTPUT_DIR_KEY} to a folder that all machines share")
     return root.rstrip("/")
 
 
-def dataset_folder(spark: SparkSession, tables_root: str, *parts: str) -> str:
-    """A stable output folder for one input dataset under :func:`output_root`.
+def run_folder(spark: SparkSession, tables_root: str) -> str:
+    """A new folder under :func:`output_root` for one run over ``tables_root``.
 
-    Two input roots never share a folder, and the same root always maps to the
-    same one, so reruns replace their own earlier output.
+    No two runs share a folder, so any jobs can run side by side.
     """
-    digest = hashlib.sha1(tables_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
     name = posixpath.basename(tables_root.rstrip("/")) or "tables"
-    return posixpath.join(output_root(spark), "larder", f"{name}-{digest}", *parts)
+    return posixpath.join(output_root(spark), "larder", f"{name}-{uuid.uuid4().hex}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

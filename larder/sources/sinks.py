@@ -18,7 +18,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from larder.sources.tables import conform
+from larder.sources.tables import typed
 
 
 class UnsafeOverwrite(ValueError):
@@ -46,25 +46,35 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).json(path)
 
 
-def normalise_path(path: str) -> str:
-    """A local path or URI in a comparable form: no scheme for local files,
-    no trailing slash, no dot segments."""
-    path = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-            break
-    return posixpath.normpath("/" + path.lstrip("/")) if path.startswith("/") else path
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full: with its file system, absolute, without dot segments."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    full = system.makeQualified(place).toUri()
+    return f"{full.getScheme()}://{full.getAuthority() or ''}{posixpath.normpath(full.getPath())}"
+
+
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    """True when one of two paths is the other or lies in it."""
+    a, b = (qualified(spark, p).rstrip("/") + "/" for p in (one, other))
+    return a.startswith(b) or b.startswith(a)
+
+
+def input_roots(df: DataFrame) -> list[str]:
+    """The files and folders that the plan of ``df`` scans, as they were given to the reader."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots: list[str] = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and hasattr(leaf.relation(), "location"):
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(j).toString() for j in range(paths.size())]
+    return roots
 
 
 def reads_from(df: DataFrame, target: str) -> bool:
-    """True when ``df`` reads any file at or below ``target``."""
-    root = normalise_path(target)
-    for source in df.inputFiles():
-        src = normalise_path(source)
-        if src == root or src.startswith(root + "/"):
-            return True
-    return False
+    """True when writing to ``target`` would touch anything that ``df`` reads."""
+    return any(same_place(df.sparkSession, root, target) for root in input_roots(df))
 
 
 def overwrite_table(df: DataFrame, target: str, schema: T.StructType | None = None) -> str:
@@ -74,21 +84,21 @@ def overwrite_table(df: DataFrame, target: str, schema: T.StructType | None = No
     """
     if reads_from(df, target):
         raise UnsafeOverwrite(f"refusing to overwrite {target}: it is an input of the rows")
-    rows = conform(df, schema) if schema is not None else df
+    rows = typed(df, schema) if schema is not None else df
     rows.write.mode("overwrite").parquet(target)
     return target
 
 
 def create_table(df: DataFrame, target: str, schema: T.StructType | None = None) -> str:
     """Store ``df`` at a new location; fails if something is already there."""
-    rows = conform(df, schema) if schema is not None else df
+    rows = typed(df, schema) if schema is not None else df
     rows.write.mode("errorifexists").parquet(target)
     return target
 
 
 def promote_table(spark: SparkSession, staged: str, final: str) -> DataFrame:
     """Copy the staged table to ``final``, replacing it, and return ``final``."""
-    if normalise_path(staged) == normalise_path(final):
+    if same_place(spark, staged, final):
         raise UnsafeOverwrite(f"refusing to promote {staged} onto itself")
     rows = spark.read.parquet(staged)
     overwrite_table(rows, final)

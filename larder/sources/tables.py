@@ -8,7 +8,7 @@ rather than a silent NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +48,75 @@ def conform(df: DataFrame, schema: T.StructType, *, allow_extra: bool = False) -
         raise SchemaMismatch(
             f"missing={missing} conflicts={conflicts} unexpected={extra}"
         )
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return df.select(*[_as(f, actual[f.name]) for f in schema.fields])
+
+
+def _as(field: T.StructField, actual: T.DataType) -> Column:
+    """A column as the declared type; a timestamp without time zone counts as UTC."""
+    column = F.col(field.name)
+    if isinstance(field.dataType, T.TimestampType) and isinstance(actual, T.TimestampNTZType):
+        column = F.concat(column.cast("string"), F.lit("Z"))
+    return column.cast(field.dataType).alias(field.name)
+
+
+def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` cast to ``schema``, for writing.
+
+    Missing and unexpected columns raise :class:`SchemaMismatch`; a value that its
+    column's type cannot hold fails the write, whatever the session's ANSI setting.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    declared = {f.name for f in schema.fields}
+    if actual.keys() != declared:
+        raise SchemaMismatch(f"missing={sorted(declared - actual.keys())} unexpected={sorted(actual.keys() - declared)}")
+
+    def held(field: T.StructField) -> Column:
+        if _compatible(actual[field.name], field.dataType):
+            return _as(field, actual[field.name])
+        value = F.col(field.name).try_cast(field.dataType)
+        lost = value.isNull() & F.col(field.name).isNotNull()
+        message = F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), F.col(field.name).cast("string"))
+        return F.when(lost, F.raise_error(message)).otherwise(value).alias(field.name)
+
+    return df.select(*map(held, schema.fields))
+
+
+# What a column reads as in files that lack it: values that no table holds.
+_ABSENT = {
+    T.LongType: "-9223372036854775807L",
+    T.DoubleType: "-1.7976931348623157E308D",
+    T.StringType: "'\\u0000column missing in this file\\u0000'",
+    T.DateType: "DATE'-290000-01-01'",
+    T.TimestampType: "TIMESTAMP'-290000-01-01 00:00:00Z'",
+}
+
+
+def marked(schema: T.StructType) -> T.StructType:
+    """``schema`` for a reader whose rows :func:`complete` will check."""
+    return T.StructType([T.StructField(f.name, f.dataType, True, {
+        key: _ABSENT[type(f.dataType)] for key in ("CURRENT_DEFAULT", "EXISTS_DEFAULT")}) for f in schema.fields])
+
+
+def complete(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df``, read with :func:`marked`, failing on rows from a file that lacks a column.
+
+    Spark fills such columns with NULL by default, which looks like data.  The
+    check runs where the rows are read and needs no pass over the files of its own.
+    """
+    return df.select(*[
+        F.when(F.col(f.name) == F.expr(_ABSENT[type(f.dataType)]), F.raise_error(F.lit(f"a file lacks column {f.name}")))
+        .otherwise(F.col(f.name)).alias(f.name) for f in schema.fields])
+
+
+def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but every file must have every column.
+
+    For jobs that take a table over as a whole; the check stands in the way of
+    filters that the scan could apply.
+    """
+    declared = schemas.RAW[name]
+    read_table(spark, root, name)
+    return complete(spark.read.schema(marked(declared)).parquet(table_path(root, name)), declared)
 
 
 def read_table(spark: SparkSession, root: str, name: str,

@@ -30,20 +30,20 @@ from pyspark.sql import types as T
 
 from larder import schemas
 from larder.functions import columns as C
-from larder.session import dataset_folder
+from larder.session import run_folder
+from larder.sources.tables import complete, marked
 
 
-def review_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Review files under ``folder`` matching ``pattern``, as a stream.
+def review_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The review files at ``path`` (a folder, or a pattern of names) as a stream.
 
-    Files are read with the declared review schema; a file whose columns
-    have other types fails the batch that reads it.
+    Files are read with the declared review schema; a file that lacks a column
+    or whose columns have other types fails the batch that reads it.
     """
-    reader = spark.readStream.schema(schemas.REVIEW).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(marked(schemas.REVIEW))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return complete(reader.parquet(path), schemas.REVIEW)
 
 
 def _batch_folder(table: str, batch_id: int) -> str:
@@ -91,8 +91,11 @@ def ingest_reviews(stream: DataFrame, table: str, quarantine: str, checkpoint: s
     unique = stream.dropDuplicates(["review_id"])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
+        # Both writes read the batch; kept, it is read and deduplicated once.
+        df.persist()
         _write_batch(df.where(F.col("stars").isNotNull()), table, batch_id)
         _write_batch(df.where(F.col("stars").isNull()), quarantine, batch_id)
+        df.unpersist()
 
     _run(unique, checkpoint, on_batch)
 
@@ -146,56 +149,56 @@ def weekly_reviews(stream: DataFrame, table: str, checkpoint: str,
 
 # ---------------------------------------------------------------------------
 # The jobs over a table folder: the review table read as a stream.
+#
+# Each keeps its progress, state and output under ``state``.  Given the folder of
+# an earlier run, a job goes on where that one stopped; by default it starts anew.
 
 
-def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    base = dataset_folder(spark, root, "streams", name)
-    return posixpath.join(base, "table"), posixpath.join(base, "_checkpoint")
+def _review_table_stream(spark: SparkSession, root: str) -> DataFrame:
+    # As a pattern, the path fits a single file as well as a folder of part files.
+    return review_stream(spark, f"{root.rstrip('/')}/review.parque[t]")
 
 
-def _review_table_stream(spark: SparkSession, root: str) -> DataFrame:
-    return review_stream(spark, root, pattern="review.parquet")
+def _ingested(spark: SparkSession, root: str, state: str | None, part: str) -> DataFrame:
+    base = state or run_folder(spark, root)
+    ingest_reviews(_review_table_stream(spark, root), f"{base}/review", f"{base}/quarantine", f"{base}/_checkpoint")
+    return read_batches(spark, f"{base}/{part}", schemas.REVIEW).drop("batch_id")
 
 
-def review_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def review_stream_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Streams the review table into the curated review table and returns it."""
-    table, checkpoint = _paths(spark, root, "review")
-    quarantine = dataset_folder(spark, root, "streams", "review_quarantine")
-    ingest_reviews(_review_table_stream(spark, root), table, quarantine, checkpoint)
-    return read_batches(spark, table, schemas.REVIEW).drop("batch_id")
+    return _ingested(spark, root, state, "review")
 
 
-def review_stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def review_stream_quarantine(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Streams the review table through ingestion and returns the quarantined
     reviews: those without a rating, once per review_id."""
-    table, checkpoint = _paths(spark, root, "review")
-    quarantine = dataset_folder(spark, root, "streams", "review_quarantine")
-    ingest_reviews(_review_table_stream(spark, root), table, quarantine, checkpoint)
-    return read_batches(spark, quarantine, schemas.REVIEW).drop("batch_id")
+    return _ingested(spark, root, state, "quarantine")
 
 
-def business_daily_reviews_stream(spark: SparkSession, root: str) -> DataFrame:
+def business_daily_reviews_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Streams the review table into per-business daily counts and returns them."""
-    table, checkpoint = _paths(spark, root, "business_daily_reviews")
-    daily_business_reviews(_review_table_stream(spark, root), table, checkpoint)
+    base = state or run_folder(spark, root)
+    daily_business_reviews(_review_table_stream(spark, root), f"{base}/table", f"{base}/_checkpoint")
     schema = schemas.schema_from("business_id string, date date, reviews bigint, avg_stars double")
-    return latest_per_key(read_batches(spark, table, schema), ["business_id", "date"], ["reviews", "avg_stars"])
+    return latest_per_key(read_batches(spark, f"{base}/table", schema), ["business_id", "date"], ["reviews", "avg_stars"])
 
 
-def business_rating_stream(spark: SparkSession, root: str) -> DataFrame:
+def business_rating_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Streams the review table into running business ratings and returns them."""
-    table, checkpoint = _paths(spark, root, "business_ratings")
-    business_ratings(_review_table_stream(spark, root), table, checkpoint)
+    base = state or run_folder(spark, root)
+    business_ratings(_review_table_stream(spark, root), f"{base}/table", f"{base}/_checkpoint")
     schema = schemas.schema_from("business_id string, reviews bigint, avg_stars double, last_date date")
-    return latest_per_key(read_batches(spark, table, schema), ["business_id"], ["reviews", "avg_stars", "last_date"])
+    return latest_per_key(read_batches(spark, f"{base}/table", schema), ["business_id"], ["reviews", "avg_stars", "last_date"])
 
 
-def weekly_reviews_with_watermark(spark: SparkSession, root: str, lateness: str = "14 days") -> DataFrame:
+def weekly_reviews_with_watermark(spark: SparkSession, root: str, lateness: str = "14 days",
+                                  state: str | None = None) -> DataFrame:
     """Streams the review table into closed weekly counts per business."""
-    table, checkpoint = _paths(spark, root, "weekly_reviews")
-    weekly_reviews(_review_table_stream(spark, root), table, checkpoint, lateness)
+    base = state or run_folder(spark, root)
+    weekly_reviews(_review_table_stream(spark, root), f"{base}/table", f"{base}/_checkpoint", lateness)
     schema = schemas.schema_from("business_id string, week_start date, week_end date, reviews bigint")
-    return read_batches(spark, table, schema).drop("batch_id")
+    return read_batches(spark, f"{base}/table", schema).drop("batch_id")
 
 
 # The final state of each exact stream, restated over the whole table.

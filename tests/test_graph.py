@@ -59,8 +59,15 @@ def test_components_of_a_long_chain(spark):
     assert got == {"n000"}
 
 
+def test_pagerank_fails_rather_than_stop_early(spark):
+    nodes, directed = _graph(spark, 4, [(0, 1), (1, 2), (2, 3), (3, 1)])
+    with pytest.raises(RuntimeError):
+        graph.pagerank(nodes, directed, max_iter=2)
+
+
 @pytest.mark.parametrize("hubs,max_hubs", [((), 4), ((0, 5, 9), 2), ((0, 5, 9), 4)])
-def test_second_degree_matches_brute_force(spark, hubs, max_hubs):
+def test_second_degree_matches_brute_force(spark, hubs, max_hubs, monkeypatch):
+    monkeypatch.setattr(graph, "PAIR_BLOCK", 3)
     n = 50
     edges = _random_edges(n, 60, hubs)
     nodes, directed = _graph(spark, n, edges)
@@ -72,12 +79,11 @@ def test_second_degree_matches_brute_force(spark, hubs, max_hubs):
         assert got[f"n{u:03d}"] == (len(adj[u]), len(two))
 
 
-@pytest.mark.parametrize("bucket_from_edges", [0, 10**9])
-def test_pagerank_matches_power_iteration(spark, bucket_from_edges):
+def test_pagerank_matches_power_iteration(spark):
     n = 30
     edges = [(a, b) for a, b in _random_edges(n, 70, (4,)) if a != b]
     nodes, directed = _graph(spark, n, edges)
-    ranked = graph.pagerank(nodes, directed, bucket_from_edges=bucket_from_edges)
+    ranked = graph.pagerank(nodes, directed)
     got = {r.id: r.rank for r in ranked.collect()}
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("larder_rank_links_")]
     out = np.zeros(n)

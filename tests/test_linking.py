@@ -22,6 +22,16 @@ def test_resolution_handles_case_spacing_brackets_accents_and_typos(spark):
     }
 
 
+def test_a_closer_name_elsewhere_hides_no_link(spark):
+    # Made-up names: one with an exact match and a near one, one without letters, accents of both Unicode forms.
+    menus = spark.createDataFrame([(1, "Harborview Tavern"), (2, "$$$"), (3, "Cafe Ko\u030bleves"), (4, "???")],
+                                  "menu_id long, place string")
+    businesses = spark.createDataFrame([("a", "Harborview Tavern"), ("b", "Harbourview Tavern"), ("c", "$$$"),
+                                        ("d", "CAFÉ KŐLEVES")], "business_id string, newname string")
+    got = {(r.menu_id, r.business_id): r.method for r in linking.resolve_names(menus, businesses).collect()}
+    assert got == {(1, "a"): "case", (1, "b"): "one_edit", (2, "c"): "case", (3, "d"): "normalized"}
+
+
 def test_resolution_contains_every_case_only_link(spark):
     root = data_dir("sf0.01")
     strict = {(r.menu_id, r.business_id) for r in reviews.menu_business_links(spark, root).collect()}
@@ -42,9 +52,8 @@ def test_links_ignore_the_case_of_places(spark, tmp_path):
     source = data_dir("sf0.01")
     changed = tmp_path / "tables"
     changed.mkdir()
-    for name in ("business", "menu"):
-        shutil.copy(os.path.join(source, f"{name}.parquet"), changed / f"{name}.parquet")
-    menu = pq.read_table(changed / "menu.parquet")
+    shutil.copy(os.path.join(source, "business.parquet"), changed / "business.parquet")
+    menu = pq.read_table(os.path.join(source, "menu.parquet"))
     lowered = menu.set_column(menu.schema.get_field_index("place"), "place", pc.utf8_lower(menu["place"]))
     pq.write_table(lowered, changed / "menu.parquet")
 

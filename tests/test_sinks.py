@@ -105,9 +105,101 @@ def test_command_line_curates_reviews(spark, tmp_path, capsys):
     assert int(printed["user_profile"]) == spark.read.parquet(str(tmp_path / "curated" / "user_profile")).count()
 
 
-def test_preview_never_writes_the_curated_dish_table(spark):
+def test_preview_never_writes_the_curated_dish_table(spark, tmp_path):
     root = data_dir("sf0.001")
-    with pytest.raises(sinks.UnsafeOverwrite):
-        curation.dish_range_preview(spark, root, target=curation.curated_path(spark, root, "dish"))
+    spark.conf.set("larder.curated.dir", str(tmp_path))
+    try:
+        with pytest.raises(sinks.UnsafeOverwrite):
+            curation.dish_range_preview(spark, root, target=str(tmp_path / "dish"))
+    finally:
+        spark.conf.unset("larder.curated.dir")
     rows = curation.dish_range_preview(spark, root, n=7).collect()
     assert len(rows) == 7 and all(r.range is not None for r in rows)
+
+
+@pytest.mark.parametrize("spelling", ["plain", "relative", "uri", "dots", "inside", "above"])
+def test_no_spelling_of_the_input_is_overwritten(spark, tmp_path, spelling):
+    folder = tmp_path / "with space & 100%"
+    target = str(folder / "t")
+    spark.range(3).write.parquet(target)
+    other = {
+        "plain": target, "relative": os.path.relpath(target), "uri": f"file:{target}", "dots": f"{folder}/x/../t/",
+        "inside": f"{target}/part", "above": str(folder),
+    }[spelling]
+    rows = spark.read.parquet(target)
+    with pytest.raises(sinks.UnsafeOverwrite):
+        sinks.overwrite_table(rows.where("id > 0"), other)
+    with pytest.raises(sinks.UnsafeOverwrite):
+        sinks.promote_table(spark, target, other)
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_values_are_cast_on_write_and_never_lost(spark, tmp_path):
+    years = spark.createDataFrame([("u", "2012"), ("v", None)], "user_id string, elite string")
+    sinks.overwrite_table(years, str(tmp_path / "elite"), schemas.ELITE)
+    written = spark.read.parquet(str(tmp_path / "elite"))
+    assert written.schema == schemas.ELITE
+    assert sorted(written.collect(), key=repr) == [("u", 2012), ("v", None)]
+    with pytest.raises(Exception, match="elite is not bigint: soon"):
+        sinks.overwrite_table(spark.createDataFrame([("u", "soon")], years.schema), str(tmp_path / "bad"), schemas.ELITE)
+    with pytest.raises(SchemaMismatch):
+        sinks.overwrite_table(years.drop("elite"), str(tmp_path / "bad"), schemas.ELITE)
+
+
+def test_times_without_zone_count_as_utc(spark):
+    frame = spark.sql("SELECT TIMESTAMP_NTZ'2015-06-13 23:30:00.000001' AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = conform(frame, schemas.schema_from("t timestamp")).selectExpr("unix_micros(t) AS t").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.t == 1434238200000001
+
+
+def test_jobs_run_side_by_side(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from larder.streaming import reviews as streams
+
+    root = data_dir("sf0.001")
+    jobs = [curation.curate_reviews_job, curation.business_name_job, curation.curate_reviews_job,
+            streams.review_stream_ingest, streams.review_stream_quarantine]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        results = [f.result().collect() for f in [pool.submit(job, spark, root) for job in jobs]]
+    assert sorted(results[0]) == sorted(results[2])
+    assert all(results[:4])
+
+
+def _part_files(folder, name, spoil):
+    """A table as a folder of two part files, the second changed by ``spoil``."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+    where = folder / "tables" / f"{name}.parquet"
+    where.mkdir(parents=True)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), where / "part-0.parquet")
+    pq.write_table(spoil(table.slice(half)), where / "part-1.parquet")
+    return str(folder / "tables")
+
+
+def test_every_part_file_is_read_and_checked(spark, tmp_path):
+    import pyarrow as pa
+
+    from larder.plans import steps
+    from larder.streaming import reviews as streams
+
+    whole = data_dir("sf0.001")
+    good = _part_files(tmp_path / "good", "review", lambda t: t)
+    for job in (curation.review_load, streams.review_stream_ingest, streams.business_rating_stream,
+                streams.business_daily_reviews_stream, streams.weekly_reviews_with_watermark):
+        assert sorted(job(spark, good).collect(), key=repr) == sorted(job(spark, whole).collect(), key=repr), job
+    lacking = _part_files(tmp_path / "lacking", "review", lambda t: t.drop_columns(["stars"]))
+    mistyped = _part_files(tmp_path / "mistyped", "review", lambda t: t.set_column(3, "stars", pa.array(["x"] * t.num_rows)))
+    for root in (lacking, mistyped):
+        for job in (curation.review_load, streams.review_stream_ingest):
+            with pytest.raises(Exception):
+                job(spark, root).collect()
+    with pytest.raises(Exception, match="a file lacks column name"):
+        steps.read_dish_table(spark, _part_files(tmp_path / "dish", "dish", lambda t: t.drop_columns(["name"]))).collect()
