@@ -95,12 +95,14 @@ UNICODE_SPACE_RUN = (
 
 
 def name_key(c: ColumnOrName) -> Column:
-    """Lower-case by Unicode rules, trimmed, inner white space runs as one space.
+    """Case folded, trimmed, inner white space runs as one space.
 
-    White space includes the no-break space and the other Unicode spaces.
+    Folding goes through upper case, where 'ß' becomes 'SS', so names that
+    differ only in case share a key.  White space includes the no-break space
+    and the other Unicode spaces.
     """
     spaced = F.regexp_replace(_col(c), UNICODE_SPACE_RUN, " ")
-    return F.lower(F.btrim(spaced, F.lit(" ")))
+    return F.lower(F.upper(F.lower(F.btrim(spaced, F.lit(" ")))))
 
 
 def strip_space(c: ColumnOrName) -> Column:

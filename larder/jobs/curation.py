@@ -20,15 +20,18 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder import schemas
-from larder.jobs.runner import Snapshots, now_utc, row_counts, run_table_job
+from larder.jobs.runner import Snapshots, now_utc, row_counts, run_table_job, take_slice
 from larder.operators import enrich, integrity, normalize
 from larder.plans.curated import CURATED_DIR_KEY, CURATED_VIEWS_SQL, Archive, ReviewSite
-from larder.session import run_folder
+from larder.session import ensure_checkpoint_dir, run_folder
 from larder.sources import sinks
 from larder.sources.tables import load_table
 
@@ -38,22 +41,75 @@ def default_snapshots(target: str, run_time: dt.datetime | None = None) -> Snaps
     return Snapshots(f"{posixpath.dirname(target.rstrip('/'))}/_snapshots", run_time or now_utc())
 
 
-def _job(spark, root, source, transform, name, schema, target, snapshots, **kw) -> DataFrame:
-    target = target or f"{run_folder(spark, root)}/{name}"
-    return run_table_job(source, transform, target, schema, label=name,
-                         snapshots=snapshots or default_snapshots(target), **kw)
-
-
 # ---------------------------------------------------------------------------
 # Single-table jobs.
 
 
+class TableJob(NamedTuple):
+    """What a single-table job reads, does and writes."""
+
+    table: str
+    schema: T.StructType
+    source: Callable[[SparkSession, str], DataFrame]
+    transform: Callable[[DataFrame], DataFrame]
+
+
+TABLE_JOBS = {
+    "dish_range_job": TableJob(
+        "dish", schemas.CURATED_DISH, lambda s, root: Archive(s, root).raw_dish, enrich.with_price_range),
+    "menu_enrich_job": TableJob(
+        "menu_enriched", schemas.MENU_ENRICHED, lambda s, root: Archive(s, root).raw_menu, enrich.enrich_menu),
+    "menu_page_orientation_job": TableJob(
+        "menu_page", schemas.CURATED_MENU_PAGE, lambda s, root: Archive(s, root).pages_purged, enrich.with_orientation),
+    "business_name_job": TableJob(
+        "business", schemas.CURATED_BUSINESS, lambda s, root: ReviewSite(s, root).raw_business, enrich.with_clean_name),
+    "elite_years_job": TableJob(
+        "elite", schemas.ELITE, lambda s, root: ReviewSite(s, root).users, normalize.elite_years),
+    "friend_edges_job": TableJob(
+        "friend", schemas.FRIEND, lambda s, root: ReviewSite(s, root).users, normalize.friend_edges),
+}
+
+
+def table_job(spark: SparkSession, root: str, name: str, target: str | None = None,
+              snapshots: Snapshots | None = None) -> DataFrame:
+    """Run the single-table job ``name`` and return the table that it wrote."""
+    job = TABLE_JOBS[name]
+    target = target or f"{run_folder(spark, root)}/{job.table}"
+    return run_table_job(job.source(spark, root), job.transform, target, job.schema, label=job.table,
+                         snapshots=snapshots or default_snapshots(target))
+
+
+def table_job_trial(spark: SparkSession, root: str, name: str, n: int, target: str | None = None,
+                    order_by: str | None = None) -> tuple[int, DataFrame]:
+    """Run the job ``name`` on ``n`` rows into a preview target: rows taken, and the table written.
+
+    A preview never writes the curated tables in use (``larder.curated.dir``).
+    """
+    job = TABLE_JOBS[name]
+    target = target or f"{run_folder(spark, root)}/preview/{job.table}"
+    refuse_curated(spark, target)
+    source = job.source(spark, root)
+    if sinks.reads_from(source, target):
+        raise sinks.UnsafeOverwrite(f"refusing to overwrite {target}: it is an input of the job")
+    ensure_checkpoint_dir(spark)
+    # Stored, so that the rows counted are the rows transformed.
+    taken = take_slice(source, n, order_by).checkpoint(eager=True)
+    return taken.count(), run_table_job(taken, job.transform, target, job.schema, label=job.table)
+
+
+def table_job_trials(spark: SparkSession, root: str, n: int = 100, n_friends: int = 50) -> DataFrame:
+    """Trial run of every single-table job: rows taken and rows written, per job."""
+    rows = []
+    for name in TABLE_JOBS:
+        taken, written = table_job_trial(spark, root, name, n_friends if name == "friend_edges_job" else n)
+        rows.append((name, taken, written.count()))
+    return spark.createDataFrame(rows, "job string, input_rows bigint, output_rows bigint")
+
+
 def dish_range_job(spark: SparkSession, root: str, target: str | None = None,
                    snapshots: Snapshots | None = None) -> DataFrame:
     """Dish table plus ``range``, the spread between highest and lowest price."""
-    a = Archive(spark, root)
-    return _job(spark, root, a.raw_dish, enrich.with_price_range, "dish",
-                schemas.CURATED_DISH, target, snapshots)
+    return table_job(spark, root, "dish_range_job", target, snapshots)
 
 
 def refuse_curated(spark: SparkSession, target: str) -> None:
@@ -65,55 +121,38 @@ def refuse_curated(spark: SparkSession, target: str) -> None:
 
 def dish_range_preview(spark: SparkSession, root: str, n: int = 100,
                        order_by: str | None = None, target: str | None = None) -> DataFrame:
-    """Trial run of the dish range job on ``n`` rows, written to a preview target.
-
-    The preview never writes the curated dish table in use (``larder.curated.dir``).
-    """
-    preview = target or f"{run_folder(spark, root)}/dish_preview"
-    refuse_curated(spark, preview)
-    a = Archive(spark, root)
-    return run_table_job(a.raw_dish, enrich.with_price_range, preview, schemas.CURATED_DISH,
-                         label="dish_preview", snapshots=None, limit=n, order_by=order_by)
+    """Trial run of the dish range job on ``n`` rows, written to a preview target."""
+    return table_job_trial(spark, root, "dish_range_job", n, target, order_by)[1]
 
 
 def menu_page_orientation_job(spark: SparkSession, root: str, target: str | None = None,
                               snapshots: Snapshots | None = None) -> DataFrame:
     """Pages of existing menus, labelled vertical, horizontal or N/A."""
-    a = Archive(spark, root)
-    return _job(spark, root, a.pages_purged, enrich.with_orientation, "menu_page",
-                schemas.CURATED_MENU_PAGE, target, snapshots)
+    return table_job(spark, root, "menu_page_orientation_job", target, snapshots)
 
 
 def menu_enrich_job(spark: SparkSession, root: str, target: str | None = None,
                     snapshots: Snapshots | None = None) -> DataFrame:
     """Menus with a calendar date and dishes per page: the table the split reads."""
-    a = Archive(spark, root)
-    return _job(spark, root, a.raw_menu, enrich.enrich_menu, "menu_enriched",
-                schemas.MENU_ENRICHED, target, snapshots)
+    return table_job(spark, root, "menu_enrich_job", target, snapshots)
 
 
 def business_name_job(spark: SparkSession, root: str, target: str | None = None,
                       snapshots: Snapshots | None = None) -> DataFrame:
     """Businesses plus ``newname``, the name without outer double quotes."""
-    r = ReviewSite(spark, root)
-    return _job(spark, root, r.raw_business, enrich.with_clean_name, "business",
-                schemas.CURATED_BUSINESS, target, snapshots)
+    return table_job(spark, root, "business_name_job", target, snapshots)
 
 
 def friend_edges_job(spark: SparkSession, root: str, target: str | None = None,
                      snapshots: Snapshots | None = None) -> DataFrame:
     """One directed edge per token of each user's friend list."""
-    r = ReviewSite(spark, root)
-    return _job(spark, root, r.users, normalize.friend_edges, "friend",
-                schemas.FRIEND, target, snapshots)
+    return table_job(spark, root, "friend_edges_job", target, snapshots)
 
 
 def elite_years_job(spark: SparkSession, root: str, target: str | None = None,
                     snapshots: Snapshots | None = None) -> DataFrame:
     """One row per token of each user's elite-years list, as an integer year."""
-    r = ReviewSite(spark, root)
-    return _job(spark, root, r.users, normalize.elite_years, "elite",
-                schemas.ELITE, target, snapshots)
+    return table_job(spark, root, "elite_years_job", target, snapshots)
 
 
 def user_profile_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

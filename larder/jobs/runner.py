@@ -1,12 +1,10 @@
 """The shape shared by every single-table job.
 
-read -> (optional trial slice) -> input snapshot -> transform -> typed
-overwrite of the target -> output snapshot of what was written.
+read -> input snapshot -> transform -> typed overwrite of the target ->
+output snapshot of what was written.
 
 The output snapshot is taken from the written table, so it shows exactly the
-stored rows and the transform runs once.  When a trial slice is taken and an
-input snapshot is written, the slice is checkpointed first so both see the
-same rows.
+stored rows and the transform runs once.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.session import ensure_checkpoint_dir
 from larder.sources import sinks
 
 
@@ -45,8 +42,7 @@ def take_slice(df: DataFrame, n: int, order_by: str | None = None) -> DataFrame:
 
 def run_table_job(source: DataFrame, transform: Callable[[DataFrame], DataFrame],
                   target: str, schema: T.StructType, *, label: str,
-                  snapshots: Snapshots | None = None, limit: int | None = None,
-                  order_by: str | None = None) -> DataFrame:
+                  snapshots: Snapshots | None = None) -> DataFrame:
     """Run one table job and return the written table, read back.
 
     A target that the source reads from is refused before anything is
@@ -54,17 +50,10 @@ def run_table_job(source: DataFrame, transform: Callable[[DataFrame], DataFrame]
     """
     if sinks.reads_from(source, target):
         raise sinks.UnsafeOverwrite(f"refusing to overwrite {target}: it is an input of the job")
-    spark = source.sparkSession
-    rows = source
-    if limit is not None:
-        rows = take_slice(rows, limit, order_by)
-        if snapshots is not None:
-            ensure_checkpoint_dir(spark)
-            rows = rows.checkpoint(eager=True)
     if snapshots is not None:
-        sinks.write_snapshot(rows, snapshots.root, snapshots.run_time, f"{label}_input")
-    sinks.overwrite_table(transform(rows), target, schema)
-    written = spark.read.parquet(target)
+        sinks.write_snapshot(source, snapshots.root, snapshots.run_time, f"{label}_input")
+    sinks.overwrite_table(transform(source), target, schema)
+    written = source.sparkSession.read.parquet(target)
     if snapshots is not None:
         sinks.write_snapshot(written, snapshots.root, snapshots.run_time, f"{label}_output")
     return written
