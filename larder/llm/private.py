@@ -32,6 +32,9 @@ PATTERNS = {
 }
 TERM = "term"
 KINDS = [*PATTERNS, TERM]
+# What a text must have to match at all, looked for first: most texts have none of it.
+_SIGNS = {"email": lambda text: text.contains("@"), "phone": lambda text: text.contains("+"),
+          "ip": lambda text: text.rlike("[0-9]"), "card": lambda text: text.rlike("[0-9]")}
 # Masking one kind may not cut another short: the wider patterns go first.
 MASK_ORDER = ("email", "phone", "card", "ip")
 _OCTETS = r"^(?:(?:^|\.)0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){4}$"
@@ -60,9 +63,17 @@ def _valid(kind: str, value: Column) -> Column:
 def _matches(docs: DataFrame, kinds: dict[str, str | Column]) -> DataFrame:
     """``docs`` with, for each kind, its matches ``v_`` and the texts ``g_`` around them."""
     text = F.coalesce("text", F.lit(""))
-    return docs.withColumns({name: value for kind, pattern in kinds.items() for name, value in (
-        (f"g_{kind}", F.split(text, pattern, -1)),
-        (f"v_{kind}", F.regexp_extract_all(text, F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(0))))})
+
+    def found(kind: str, pattern: str | Column) -> dict[str, Column]:
+        gaps = F.split(text, pattern, -1)
+        values = F.regexp_extract_all(text, F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(0))
+        if kind in _SIGNS:
+            possible = _SIGNS[kind](text)
+            gaps = F.when(possible, gaps).otherwise(F.array(text))
+            values = F.when(possible, values).otherwise(F.array().cast("array<string>"))
+        return {f"g_{kind}": gaps, f"v_{kind}": values}
+
+    return docs.withColumns({name: value for kind, pattern in kinds.items() for name, value in found(kind, pattern).items()})
 
 
 def _spans(kind: str) -> Column:
