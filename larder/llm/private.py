@@ -30,13 +30,19 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# Numbers that stand against other digits, which the patterns above read as one
+# that is too long: solid or grouped as cards and phone numbers are written.
+ADJACENT = {
+    "adjacent_card": r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
+    "adjacent_phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{3,4}){2}(?![0-9])",
+}
 TERM = "term"
-KINDS = [*PATTERNS, TERM]
+KINDS = [*PATTERNS, TERM, *ADJACENT]
 # What a text must have to match at all, looked for first: most texts have none of it.
 _SIGNS = {"email": lambda text: text.contains("@"), "phone": lambda text: text.contains("+"),
           "ip": lambda text: text.rlike("[0-9]"), "card": lambda text: text.rlike("[0-9]")}
-# Masking one kind may not cut another short: the wider patterns go first.
-MASK_ORDER = ("email", "phone", "card", "ip")
+# Masking one kind may not cut another short: the most certain and widest go first.
+MASK_ORDER = ("email", "adjacent_phone", "phone", "adjacent_card", "card", "ip")
 _OCTETS = r"^(?:(?:^|\.)0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){4}$"
 
 # Characters on either side of a value in which words are taken to be about it.
@@ -50,6 +56,11 @@ _WORDS = r"\p{L}[\p{L}\p{N}]{2,}+"
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string,context:string>>"
 
 
+def _base(kind: str) -> str:
+    """The kind of data that a kind of match is."""
+    return kind.removeprefix("adjacent_")
+
+
 def _valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     return {
@@ -57,7 +68,7 @@ def _valid(kind: str, value: Column) -> Column:
         "ip": value.rlike(_OCTETS),
         "card": F.length(digits).between(14, 19) & F.call_function("luhn_check", digits),
         "phone": F.length(digits).between(10, 15),
-    }[kind]
+    }[_base(kind)]
 
 
 def _matches(docs: DataFrame, kinds: dict[str, str | Column]) -> DataFrame:
@@ -67,8 +78,8 @@ def _matches(docs: DataFrame, kinds: dict[str, str | Column]) -> DataFrame:
     def found(kind: str, pattern: str | Column) -> dict[str, Column]:
         gaps = F.split(text, pattern, -1)
         values = F.regexp_extract_all(text, F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(0))
-        if kind in _SIGNS:
-            possible = _SIGNS[kind](text)
+        if _base(kind) in _SIGNS:
+            possible = _SIGNS[_base(kind)](text)
             gaps = F.when(possible, gaps).otherwise(F.array(text))
             values = F.when(possible, values).otherwise(F.array().cast("array<string>"))
         return {f"g_{kind}": gaps, f"v_{kind}": values}
@@ -100,13 +111,19 @@ def _key() -> Column:
 
 
 def pattern_spans(docs: DataFrame) -> DataFrame:
-    """``(key, doc_id, spans)`` of the valid matches of all patterns in every row."""
-    found = _matches(docs.select(_key(), "doc_id", "text"), PATTERNS)
+    """``(key, doc_id, spans)`` of the valid matches of all patterns in every row.
+
+    Adjacent numbers count only where no other match covers them.
+    """
+    found = _matches(docs.select(_key(), "doc_id", "text"), PATTERNS | ADJACENT)
 
     def checked(kind: str) -> Column:
         return F.filter(_spans(kind), lambda s: _valid(kind, s["value"]))
 
-    return found.select("key", "doc_id", F.concat(*map(checked, PATTERNS)).alias("spans"))
+    both = found.select("key", "doc_id", F.concat(*map(checked, PATTERNS)).alias("spans"),
+                        F.concat(*map(checked, ADJACENT)).alias("more"))
+    uncovered = F.filter("more", lambda m: ~F.exists("spans", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
+    return both.select("key", "doc_id", F.concat("spans", uncovered).alias("spans"))
 
 
 def disclosing_terms(docs: DataFrame, spans: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -175,8 +192,8 @@ def masked(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     def without(rest: DataFrame, kind: str) -> DataFrame:
         gaps, values = F.col(f"g_{kind}"), F.col(f"v_{kind}")
         parts = F.transform(values, lambda value, i: F.concat(
-            F.get(gaps, i), F.when(_valid(kind, value), f"[{kind}]").otherwise(value)))
-        return _matches(rest, {kind: PATTERNS[kind]}).withColumn("text", F.when(F.size(values) > 0, F.concat(
+            F.get(gaps, i), F.when(_valid(kind, value), f"[{_base(kind)}]").otherwise(value)))
+        return _matches(rest, {kind: (PATTERNS | ADJACENT)[kind]}).withColumn("text", F.when(F.size(values) > 0, F.concat(
             F.array_join(parts, ""), F.element_at(gaps, -1))).otherwise(F.col("text")))
 
     return reduce(without, MASK_ORDER, out).select(docs.columns)

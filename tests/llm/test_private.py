@@ -62,9 +62,11 @@ def test_words_that_give_a_value_away_are_masked(spark):
 
 def test_masks(spark):
     # All values here are made up for the test.
-    rows = [(1, "+49 30 12345678, 4111 1111 1111 1111; 10.0.0.1 or 1.2.3.999 and x@y.zz", "", ""), (2, None, "", ""), (3, "", "", "")]
+    rows = [(1, "+49 30 12345678, 4111 1111 1111 1111; 10.0.0.1 or 1.2.3.999 and x@y.zz", "", ""), (2, None, "", ""), (3, "", "", ""),
+            (4, "7 10.0.0.1 4111111111111111 +1 (884) 555-3918 4111-1111-1111-1111 12", "", "")]
     got = {r.doc_id: r.text for r in private.masked(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {1: "[phone], [card]; [ip] or 1.2.3.999 and [email]", 2: None, 3: ""}
+    assert got == {1: "[phone], [card]; [ip] or 1.2.3.999 and [email]", 2: None, 3: "",
+                   4: "7 [ip] [card] [phone] [card] 12"}
 
 
 def test_long_texts_and_empty_tables(spark):
