@@ -88,6 +88,10 @@ REVIEW = schema_from(
     "useful bigint, funny bigint, cool bigint, text string, date date"
 )
 
+# Further records about menus and reviews, kept apart from the curated datasets.
+PLACE_READING = schema_from("id bigint, menu_id bigint, place string")
+REVIEW_ARRIVAL = schema_from("review_id string, business_id string, date date, arrived timestamp")
+
 RAW = {
     "dish": DISH,
     "menu": MENU,
