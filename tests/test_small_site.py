@@ -149,6 +149,10 @@ def test_tables_have_qualified_names(spark, root):
     assert catalog.read_named(spark, "menus_t.dish").count() == 5
     catalog.publish(spark.range(3).toDF("id"), "menus_t.dish")
     assert catalog.read_named(spark, "menus_t.dish").count() == 3
+    spark.range(2).write.saveAsTable("menus_t.kept")
+    with pytest.raises(sinks.UnsafeOverwrite):
+        catalog.publish(spark.range(3).toDF("id"), "menus_t.kept")
+    assert spark.table("menus_t.kept").count() == 2
 
 
 def test_archive_import_sets_bad_records_apart(spark, tmp_path):
