@@ -73,7 +73,8 @@ def spanning_links(prints: np.ndarray, radius: int) -> Iterator[tuple[int, np.nd
         open_, left = [left[0]], left[1:]
         while open_ and left.size:
             centre = open_.pop()
-            near = np.bitwise_count(left ^ centre) <= radius
+            # Of signed numbers, bitwise_count would count the bits of the absolute value.
+            near = np.bitwise_count((left ^ centre).view(np.uint64)) <= radius
             if near.any():
                 found, left = left[near], left[~near]
                 open_.extend(found)
