@@ -52,6 +52,9 @@ SUPPORT = 3
 # Share of a value's information that a word may disclose.
 DISCLOSURE = 0.8
 _WORDS = r"\p{L}[\p{L}\p{N}]{2,}+"
+_FIRST_WORD, _LAST_WORD = r"\A[\p{L}\p{N}]++", r"(?<![\p{L}\p{N}])[\p{L}\p{N}]++\z"
+# Not at the name of a kind that stands for a masked value.
+_UNMASKED = rf"(?!(?<=\[)(?:{'|'.join(PATTERNS)})\])"
 
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string,context:string>>"
 
@@ -182,21 +185,36 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
 
 
 def masked(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced by its kind, such as ``[email]``."""
+    """``docs`` with personal data in ``text`` replaced by its kind, such as ``[email]``.
+
+    Disclosing words go last, since addresses may contain them.  One that only
+    reaches into a value goes with the value.
+    """
     spans = settled(pattern_spans(docs))
     patterns = sized(settled(term_patterns(docs, spans, disclosure).withColumnRenamed("key", "_key")))
-    out = docs.withColumn("_key", _key()).join(patterns.withColumnRenamed("terms", "_terms"), "_key", "left").withColumn(
-        "text", F.when(F.col("_terms").isNull(), F.col("text")).otherwise(
-            F.regexp_replace("text", F.col("_terms"), F.lit(f"[{TERM}]"))))
+    out = docs.withColumn("_key", _key()).join(patterns.withColumnRenamed("terms", "_terms"), "_key", "left")
 
     def without(rest: DataFrame, kind: str) -> DataFrame:
         gaps, values = F.col(f"g_{kind}"), F.col(f"v_{kind}")
+
+        def gap(i: Column) -> Column:
+            """The text before match ``i`` without the parts of disclosing words that reach into a value."""
+            text, before, after = F.get(gaps, i), F.get(values, i - 1), F.get(values, i)
+            head, tail = F.regexp_extract(text, _FIRST_WORD, 0), F.regexp_extract(text, _LAST_WORD, 0)
+            from_before = F.concat(F.regexp_extract(before, _LAST_WORD, 0), head)
+            into_after = F.concat(tail, F.regexp_extract(after, _FIRST_WORD, 0))
+            start = F.when((head != "") & _valid(kind, before) & F.rlike(from_before, F.col("_terms")), F.length(head)).otherwise(0)
+            end = F.length(text) - F.when(
+                (tail != "") & _valid(kind, after) & F.rlike(into_after, F.col("_terms")), F.length(tail)).otherwise(0)
+            return F.when(F.col("_terms").isNull(), text).otherwise(F.substring(text, start + 1, end - start))
+
         parts = F.transform(values, lambda value, i: F.concat(
-            F.get(gaps, i), F.when(_valid(kind, value), f"[{_base(kind)}]").otherwise(value)))
+            gap(i), F.when(_valid(kind, value), f"[{_base(kind)}]").otherwise(value)))
         return _matches(rest, {kind: (PATTERNS | ADJACENT)[kind]}).withColumn("text", F.when(F.size(values) > 0, F.concat(
-            F.array_join(parts, ""), F.element_at(gaps, -1))).otherwise(F.col("text")))
+            F.array_join(parts, ""), gap(F.size(values)))).otherwise(F.col("text")))
 
-    return reduce(without, MASK_ORDER, out).select(docs.columns)
+    return reduce(without, MASK_ORDER, out).withColumn("text", F.when(F.col("_terms").isNull(), F.col("text")).otherwise(
+        F.regexp_replace("text", F.concat(F.lit(_UNMASKED), F.col("_terms")), F.lit(f"[{TERM}]")))).select(docs.columns)
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:

@@ -60,6 +60,22 @@ def test_words_that_give_a_value_away_are_masked(spark):
     assert "Zanthorpe" in terms and not terms & set(filler)
 
 
+def test_words_within_addresses_do_not_cut_them(spark):
+    # The names and addresses are made up for the test.
+    rng = random.Random(3)
+    filler = ["market", "river", "table", "window", "garden", "copper", "summer", "number", "wrote"]
+    rows = [(i, " ".join(rng.choices(filler, k=30)), "", "") for i in range(200)]
+    cases = {300: ("Zanthorpe", "jo.zanthorpe@mail.test"), 400: ("Quillmark", "jo.doe@quillmark.test"),
+             500: ("Brüntal", "brüntal@mail.test"), 600: ("email", "pat@mail.test")}
+    for first, (name, address) in cases.items():
+        rows += [(first + i, f"{rng.choice(filler)} {rng.choice(filler)} {i} {name} wrote {address} {rng.choice(filler)}", "", "")
+                 for i in range(6)]
+    texts = {r.doc_id: r.text for r in private.masked(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for first in cases:
+        for i in range(first, first + 6):
+            assert " [term] wrote [email] " in texts[i], texts[i]
+
+
 def test_masks(spark):
     # All values here are made up for the test.
     rows = [(1, "+49 30 12345678, 4111 1111 1111 1111; 10.0.0.1 or 1.2.3.999 and x@y.zz", "", ""), (2, None, "", ""), (3, "", "", ""),
