@@ -30,8 +30,9 @@ LEAST_ASSIGNED = 6
 # Words that make a string beside them sensitive, besides those above.
 CONTEXT_WORDS = ("auth", "bearer", "cookie", "credential", "key", "passphrase", "private", "pwd", "session", "signature")
 _CONTEXT = re.compile("|".join((*ASSIGN_WORDS, *CONTEXT_WORDS)), re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_DIGIT = re.compile("[0-9]")
+_NAME_REST = re.compile("[A-Za-z0-9_-]*+")
+# A whole string of 16 characters or more; "=" only pads its end, elsewhere it parts name and value.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+={0,2}|(?:[A-Za-z0-9+/_-]{14}==|[A-Za-z0-9+/_-]{15}=)(?![A-Za-z0-9+/_=-]))")
 # Characters after a sensitive word in which strings are looked at, and characters of their surroundings.
 REACH, SURROUNDINGS = 48, 160
 KINDS = ("assign", "access", "hex", "novel")
@@ -62,13 +63,16 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
     if not any(word in lower for word in (*ASSIGN_WORDS, *CONTEXT_WORDS)):
         return []
     found: dict[int, tuple[int, int, str, str]] = {}
+    first = 0
     for word in _CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, word.start(), word.end() + REACH):
-            start, end = m.span()
-            if end == word.end() + REACH:  # cut off: take the rest of the string
-                end = CANDIDATE.match(text, start).end()
-            # Random strings of this length nearly always have a digit, names in code rarely do.
-            if start not in found and start >= word.end() and _DIGIT.search(text, start, end):
+        if word.start() < first:  # in the same name as the word before it
+            continue
+        first = _NAME_REST.match(text, word.end()).end()
+        for m in CANDIDATE.finditer(text, first, first + REACH):
+            if m.end() == first + REACH:  # cut off: take the rest of the string
+                m = CANDIDATE.match(text, m.start())
+            if m and m.start() not in found:
+                start, end = m.span()
                 around = text[max(0, start - SURROUNDINGS):start] + "\n" + text[end:end + SURROUNDINGS]
                 found[start] = (start, end, text[start:end], around)
     if not found:
