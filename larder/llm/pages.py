@@ -167,6 +167,23 @@ def templates(pages: DataFrame) -> DataFrame:
         "host", article_slots("tokens").alias("slots"), "constants")
 
 
+def article_parts(found: list[tuple[str | None, str, bool]], template: Iterable[str], fixed: frozenset[int]) -> set[str]:
+    """Places of a page inside the article slots of its template, such as lists that only some articles have."""
+    slots_ = [s for s in template if kind(s) == 1]
+    if not slots_:
+        return set()
+    chars, linked, own = Counter(), Counter(), set()
+    for p, t, link in found:
+        if p and not t.isspace():
+            chars[p] += len(t)
+            linked[p] += len(t) * link
+            if _text_hash(t) not in fixed:
+                own.add(p)
+    # A slot with only constant text holds no article; the root holds one only if its text stands there.
+    holders = tuple(s for s in slots_ if s in own or (s not in chars and s != ROOT))
+    return {p for p in chars if kind(p) == 1 and 2 * linked[p] <= chars[p] and p.startswith(holders)}
+
+
 def main_text(html: str, template: Iterable[str], constants: Iterable[int]) -> str:
     """What the article slots of a page hold, as one line."""
     found = [*texts(html)]
@@ -175,6 +192,7 @@ def main_text(html: str, template: Iterable[str], constants: Iterable[int]) -> s
     wanted = here.intersection(template) | (slots(here) if here.isdisjoint(template) else
                                             {p for p in here if kind(p) == 2})
     fixed = frozenset(constants)
+    wanted |= article_parts(found, template, fixed)
     return " ".join("".join(
         unescape(t) if p else t for p, t, _ in found
         if not p or (p in wanted and not (fixed and kind(p) < 2 and _text_hash(t) in fixed))).split())
