@@ -207,7 +207,9 @@ def without_repeats(documents: DataFrame, least: int = LEAST, gram: int = GRAM)
     for size in RUNS:
         # Of equal runs one goes on, for others that share only a part with them.
         unsettled = groups.where("alike > n").groupBy(*_KEY).agg(F.collect_list(F.struct("gram", "lead", "width", "first")).alias("runs"))
-        runs = settled(texts.join(unsettled, _KEY).mapInArrow(_next_pass(least, size), _RUNS))
+        # Few texts have any; once stored, later passes leave the others alone.
+        texts = settled(texts.select(*_KEY, "_text").join(unsettled, _KEY))
+        runs = texts.mapInArrow(_next_pass(least, size), _RUNS)
         groups = _groups(runs)
         found = found.unionByName(_repeated(runs, groups))
     stretches = found.groupBy(*_KEY).agg(F.collect_list(F.struct("width", "firsts")).alias("found"))
