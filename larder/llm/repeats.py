@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,16 +111,24 @@ class _Runs:
             self.rows.clear()
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], bytes, int]]:
-    for i, key in enumerate(zip(batch.column("_id").to_pylist(), batch.column("_check").to_pylist(), strict=True)):
-        yield key, batch.column("_text")[i].as_py(), i
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses the texts, for shuffles that carry them."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = pa.array((pack(text.as_py()) for text in batch.column("_text")), pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("_text"), "_text", texts)
+
+
+def _keys(batch: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    return zip(batch.column("_id").to_pylist(), batch.column("_check").to_pylist(), strict=True)
 
 
 def _first_pass(least: int, gram: int) -> Callable:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = _Runs(least)
-            for key, text, _ in _texts(batch):
+            for key, value in zip(_keys(batch), batch.column("_text"), strict=True):
+                text = value.as_py()
                 for digit, place, first, last in first_digits(text, least, gram):
                     out.add(key, text, digit, place, first, last, 0)
                 yield from out.batches(50_000)
@@ -131,10 +140,12 @@ def _next_pass(least: int, size: int) -> Callable:
     """Cuts runs where the place of their first digit is a multiple of ``size``, in every text alike."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = _Runs(least)
-            for key, text, i in _texts(batch):
-                for run in batch.column("runs")[i].as_py():
+            for key, packed, unsettled in zip(_keys(batch), batch.column("_text"), batch.column("runs"), strict=True):
+                text = unpack(packed.as_py())
+                for run in unsettled.as_py():
                     place = run["first"] + run["lead"]
                     for cell in range((run["lead"] - run["width"]) // size, run["lead"] // size + 1):
                         nearest, farthest = cell * size, cell * size + size - 1
@@ -165,22 +176,23 @@ def _repeated(runs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _cut(least: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            spans, kept = [], []
-            for text, found in zip(batch.column("_text").to_pylist(), batch.column("found").to_pylist(), strict=True):
-                joined: list[list[int]] = []
-                for start, end in sorted((first, first + run["width"] + least) for run in found or [] for first in run["firsts"]):
+            sizes, spans, kept = [], [], []
+            for packed, found in zip(batch.column("_text"), batch.column("found"), strict=True):
+                text, joined = unpack(packed.as_py()), []
+                for start, end in sorted((first, first + run["width"] + least) for run in found.as_py() or [] for first in run["firsts"]):
                     if joined and start <= joined[-1][1]:
                         joined[-1][1] = max(joined[-1][1], end)
                     else:
                         joined.append([start, end])
                 edges = [0, *[edge for span in joined for edge in span], len(text)]
+                sizes.append(len(text))
                 spans.append([{"start": a, "end": b} for a, b in joined])
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(t) for t in batch.column("_text").to_pylist()], pa.int64()),
-                pa.array(spans, kind), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, kind),
+                                              pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
     return cut
 
 
@@ -200,8 +212,10 @@ def without_repeats(documents: DataFrame, least: int = LEAST, gram: int = GRAM)
         raise ValueError("the first digit is a power of two of at least 8 bytes, and shorter than a passage")
     docs = documents.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_text")).withColumns(
         {"_id": F.xxhash64("doc_id", "_text"), "_check": F.hash("doc_id", "_text")})
-    texts = docs.select(*_KEY, "_text").where(F.length("_text") >= least)
-    runs = texts.mapInArrow(_first_pass(least, gram), _RUNS)
+    packed = docs.mapInArrow(_pack, docs.schema)
+    long_texts = docs.where(F.length("_text") >= least).select(*_KEY, "_text")
+    texts = long_texts.mapInArrow(_pack, long_texts.schema)
+    runs = long_texts.mapInArrow(_first_pass(least, gram), _RUNS)
     groups = _groups(runs)
     found = _repeated(runs, groups)
     for size in RUNS:
@@ -214,7 +228,7 @@ def without_repeats(documents: DataFrame, least: int = LEAST, gram: int = GRAM)
         found = found.unionByName(_repeated(runs, groups))
     stretches = found.groupBy(*_KEY).agg(F.collect_list(F.struct("width", "firsts")).alias("found"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return docs.join(stretches, _KEY, "left").select("doc_id", "_text", "found").mapInArrow(
+    return packed.join(stretches, _KEY, "left").select("doc_id", "_text", "found").mapInArrow(
         _cut(least), f"doc_id {id_type}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
 
 
