@@ -46,7 +46,8 @@ def _written(spark: SparkSession, name: str, schema) -> DataFrame | None:
     folder = spark.conf.get(CURATED_DIR_KEY, None)
     if not folder:
         return None
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}"), schema)
+    # Refreshed tables also have a column for the bucket of each row.
+    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}"), schema, allow_extra=True)
 
 
 class Archive:
