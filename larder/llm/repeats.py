@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.tables import read, settled
+from larder.llm.tables import read, stored
 
 # Bytes of a passage.
 LEAST = 400
@@ -44,7 +44,7 @@ _PLACES = np.uint64((1 << _PLACE_BITS) - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 _KEY = ["_id", "_check"]
-_RUNS = "_id long, _check int, gram long, whole long, common long, lead int, width int, firsts array<int>"
+_RUNS = "_id long, _check int, common long, whole long, lead int, width int, firsts array<int>"
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -96,16 +96,16 @@ class _Runs:
         self.least = least
         self.rows: dict[tuple, list[int]] = defaultdict(list)
 
-    def add(self, key: tuple, text: bytes, gram: int, place: int, first: int, last: int, common: int) -> None:
+    def add(self, key: tuple, text: bytes, place: int, first: int, last: int, common: int) -> None:
         lead, width = place - first, last - first
         whole = _digest(text[first:last + self.least], lead * self.least + width)
-        self.rows[*key, gram, whole, common, lead, width].append(first)
+        self.rows[*key, common, whole, lead, width].append(first)
 
     def batches(self, most: int = 1) -> Iterator[pa.RecordBatch]:
         """What was added, if it is at least ``most`` rows."""
         if len(self.rows) >= most:
             columns = [*zip(*self.rows, strict=True), [*self.rows.values()]]
-            kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3, *[pa.int32()] * 2, pa.list_(pa.int32())]
+            kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 2, *[pa.int32()] * 2, pa.list_(pa.int32())]
             names = [field.split()[0] for field in _RUNS.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
             self.rows.clear()
@@ -130,7 +130,7 @@ def _first_pass(least: int, gram: int) -> Callable:
             for key, value in zip(_keys(batch), batch.column("_text"), strict=True):
                 text = value.as_py()
                 for digit, place, first, last in first_digits(text, least, gram):
-                    out.add(key, text, digit, place, first, last, 0)
+                    out.add(key, text, place, first, last, digit)
                 yield from out.batches(50_000)
             yield from out.batches()
     return runs
@@ -150,28 +150,27 @@ def _next_pass(least: int, size: int) -> Callable:
                     for cell in range((run["lead"] - run["width"]) // size, run["lead"] // size + 1):
                         nearest, farthest = cell * size, cell * size + size - 1
                         common = _digest(text[place - nearest:place - farthest + least], cell)
-                        out.add(key, text, run["gram"], place, place - min(farthest, run["lead"]),
+                        out.add(key, text, place, place - min(farthest, run["lead"]),
                                 place - max(nearest, run["lead"] - run["width"]), common)
                 yield from out.batches(50_000)
             yield from out.batches()
     return runs
 
 
-def _groups(runs: DataFrame) -> DataFrame:
-    """Runs of equal content that share their common text with others or among themselves, stored.
+def _compared(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups of equal runs that share their common text, and where runs lie that occur elsewhere as a whole.
 
-    ``n`` of them are equal, ``alike`` share the common text; the other columns name one of them.
+    In a group ``n`` runs are equal and ``alike`` share the common text; the other columns name one of them.
     """
+    runs = stored(runs)
+    # Most runs share nothing: they are known by one number each, and go first.
+    shared = stored(runs.groupBy("common").agg(F.sum(F.size("firsts")).alias("alike")).where("alike > 1"))
+    runs = stored(runs.join(shared, "common"))
     # All firsts of a group see its rows in the same order, so together they are one row.
-    one = [F.first(c).alias(c) for c in (*_KEY, "lead", "width")] + [F.first(F.get("firsts", F.lit(0))).alias("first")]
-    groups = runs.groupBy("gram", "whole", "common").agg(F.sum(F.size("firsts")).alias("n"), *one)
-    shared = groups.groupBy("gram", "common").agg(F.sum("n").alias("alike")).where("alike > 1")
-    return settled(groups.join(shared, ["gram", "common"]))
-
-
-def _repeated(runs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Where runs lie that occur elsewhere as a whole."""
-    return runs.join(groups.where("n > 1").select("gram", "whole"), ["gram", "whole"], "left_semi").select(*_KEY, "width", "firsts")
+    one = [F.first(c).alias(c) for c in (*_KEY, "lead", "width", "alike")] + [F.first(F.get("firsts", F.lit(0))).alias("first")]
+    groups = stored(runs.groupBy("common", "whole").agg(F.sum(F.size("firsts")).alias("n"), *one))
+    again = groups.where("n > 1").select("common", "whole")
+    return groups, runs.join(again, ["common", "whole"], "left_semi").select(*_KEY, "width", "firsts")
 
 
 def _cut(least: int) -> Callable:
@@ -216,17 +215,15 @@ def without_repeats(documents: DataFrame, least: int = LEAST, gram: int = GRAM)
     long_texts = docs.where(F.length("_text") >= least).select(*_KEY, "_text")
     texts = long_texts.mapInArrow(_pack, long_texts.schema)
     runs = long_texts.mapInArrow(_first_pass(least, gram), _RUNS)
-    groups = _groups(runs)
-    found = _repeated(runs, groups)
+    groups, found = _compared(runs)
     for size in RUNS:
         # Of equal runs one goes on, for others that share only a part with them.
-        unsettled = groups.where("alike > n").groupBy(*_KEY).agg(F.collect_list(F.struct("gram", "lead", "width", "first")).alias("runs"))
+        unsettled = groups.where("alike > n").groupBy(*_KEY).agg(F.collect_list(F.struct("lead", "width", "first")).alias("runs"))
         # Few texts have any; once stored, later passes leave the others alone.
-        texts = settled(texts.select(*_KEY, "_text").join(unsettled, _KEY))
-        runs = texts.mapInArrow(_next_pass(least, size), _RUNS)
-        groups = _groups(runs)
-        found = found.unionByName(_repeated(runs, groups))
-    stretches = found.groupBy(*_KEY).agg(F.collect_list(F.struct("width", "firsts")).alias("found"))
+        texts = stored(texts.select(*_KEY, "_text").join(stored(unsettled), _KEY))
+        groups, repeated = _compared(texts.mapInArrow(_next_pass(least, size), _RUNS))
+        found = found.unionByName(repeated)
+    stretches = stored(found.groupBy(*_KEY).agg(F.collect_list(F.struct("width", "firsts")).alias("found")))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return packed.join(stretches, _KEY, "left").select("doc_id", "_text", "found").mapInArrow(
         _cut(least), f"doc_id {id_type}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")

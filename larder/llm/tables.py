@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and written as a table of its own to the same folder.
+
+    Takes a fraction of the space of :func:`settled`, and Spark knows the size of what it reads back.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sized(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """A settled join side: broadcast if it has at most ``most`` rows, else left to a shuffle."""
     return F.broadcast(df) if df.count() <= most else df
