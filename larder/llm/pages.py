@@ -4,9 +4,13 @@ Pages of one host come from few templates.  What belongs to a template occurs
 together: after Arasu and Garcia-Molina ("Extracting Structured Data from Web
 Pages", SIGMOD 2003), tokens of a host's pages that occur equally often on every
 page form an equivalence class, and classes that are large and on many pages
-make the template, nested as their elements are.  Here the tokens are places (the
-chain of containers around a text) and the texts in them.  The slots that remain
-are what pages fill in; those of the article are extracted.
+make the template, nested as their elements are.  Here a token is a place, the
+chain of containers around a text.  Texts in other places fill the slot of the
+nearest place around them that the template has.
+
+Which slots hold the article shows on all pages of the host together: its text
+differs from page to page and is not mostly links.  An element that is marked as
+an article speaks for its slot, but its parts are judged in the same way.
 
 Occurrences are compared by a sum of hashes over the pages, so no host's pages
 ever meet in one task, however many there are.
@@ -16,12 +20,12 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,157 +49,180 @@ recommended related replies reply share sharing sidebar social sponsor sponsored
 
 # Share of a host's pages on which a class must occur to be part of the template.
 FREQUENT = 0.5
-# Fewest pages on which a text must be the same everywhere to belong to the template.
+# Fewest pages on which a place must hold the same text everywhere for it to be the template's.
 CONSTANT_PAGES = 5
-ROOT = "/"
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)
-    |<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/a-z][^>]*>""",
+    |<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*')*+)>|<[!?/a-z][^>]*>""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME = re.compile("[a-z]+")
 
 
-def place(tag: str, attributes: str) -> str:
-    """A container as part of a place: its tag and the words of its names."""
-    names = {w for m in _NAMES.finditer(attributes) for w in _NAME.findall((m[1] or m[2] or m[3] or "").lower())}
-    return ".".join([tag, *sorted(names)])
+class Place:
+    """A chain of containers, known by a number that does not grow with its length.
+
+    ``kind`` is 2 inside a marked article, 0 inside boilerplate, else 1.
+    """
+
+    __slots__ = ("above", "key", "kind")
+
+    def __init__(self, above: Place | None = None, tag: str = "", attributes: str = ""):
+        self.above, self.key, self.kind = above, 0, 1
+        if above:
+            names = {w for m in _NAMES.finditer(attributes) for w in _NAME.findall((m[1] or m[2] or m[3] or "").lower())}
+            chain = xxhash.xxh3_64_intdigest(f"{above.key} {tag} {' '.join(sorted(names))}")
+            self.key = chain - (1 << 64) if chain >> 63 else chain
+            self.kind = 2 if tag in ARTICLE else above.kind
+            if (not above.kind or tag in BOILERPLATE or not BOILERPLATE_NAMES.isdisjoint(names)
+                    or (tag == "header" and above.kind == 1)):
+                self.kind = 0
 
 
-def texts(html: str) -> Iterator[tuple[str | None, str, bool]]:
-    """``(place, text, whether in a link)`` in page order; no place marks the end of a block."""
-    open_: list[tuple[str, str]] = [("", ROOT)]
-    at = links = 0
-    for m in _MARKUP.finditer(html):
+def texts(html: str) -> Iterator[tuple[Place | None, str, bool]]:
+    """``(place, text, whether in a link)`` in page order.
+
+    A place without text is where its container opens; no place marks the end of a block.
+    """
+    open_ = [("", Place())]
+    opened, cells = Counter(), [0]  # by tag; open cells of each open table
+    yield open_[-1][1], "", False
+    at, links = 0, False
+    # With a last ">", markup that is never closed is read once, not once for every "<" in it.
+    for m in _MARKUP.finditer(html + ">"):
+        if m.end() > len(html) and not m[0].startswith("<!--") and ">" not in html[m.start():]:
+            break
         if m.start() > at:
-            yield open_[-1][1], html[at:m.start()], links > 0
+            yield open_[-1][1], html[at:m.start()], links
         at = m.end()
         if m["tag"] is None:
             continue
         tag = m["tag"].lower()
         if tag == "a":
-            links = 0 if m["close"] else 1
+            links = not m["close"]
         if tag not in INLINE:
             yield None, " ", False
-        if tag in CONTAINERS:
-            if not m["close"]:
-                open_.append((tag, f"{open_[-1][1]}{place(tag, m['more'])}/"))
-            elif any(tag == other for other, _ in open_):
-                while open_.pop()[0] != tag:
-                    pass
+        if tag not in CONTAINERS:
+            continue
+        # A new cell ends the one before it in the same table.
+        last = tag if m["close"] else "td" if tag == "td" and cells[-1] else None
+        while opened[last]:
+            closed = open_.pop()[0]
+            opened[closed] -= 1
+            if closed == "table":
+                cells.pop()
+            cells[-1] -= closed == "td"
+            if closed == last:
+                break
+        if not m["close"]:
+            if tag == "table":
+                cells.append(0)
+            cells[-1] += tag == "td"
+            open_.append((tag, Place(open_[-1][1], tag, m["more"])))
+            opened[tag] += 1
+            yield open_[-1][1], "", False
     if at < len(html):
-        yield open_[-1][1], html[at:], links > 0
-
-
-@lru_cache(maxsize=100_000)
-def kind(place_: str) -> int:
-    """2 for a place in the article, 1 for one outside, 0 for boilerplate."""
-    inside = 1
-    for container in place_.strip("/").split("/"):
-        tag, *names = container.split(".")
-        if tag in BOILERPLATE or not BOILERPLATE_NAMES.isdisjoint(names) or (tag == "header" and inside == 1):
-            return 0
-        if tag in ARTICLE:
-            inside = 2
-    return inside
-
-
-def slots(places: Iterable[str]) -> frozenset[str]:
-    """The places that hold the article: those marked so, else all but boilerplate."""
-    kinds = {p: kind(p) for p in places}
-    best = max(kinds.values(), default=0)
-    return frozenset(p for p, k in kinds.items() if k == best and k)
-
-
-def _text_hash(text: str) -> int:
-    return zlib.crc32(" ".join(unescape(text).split()).encode("utf-8", "replace"))
+        yield open_[-1][1], html[at:], links
 
 
 def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each host and token of a batch: pages, their hashed counts summed up, characters, and those in links.
+    """For each host and place of a batch, what its pages have there.
 
-    A token with ``text`` 0 is a place, and counts once a page.  Texts count where no article is marked,
-    for there the template alone tells them from the page's own.
+    ``vector`` sums up hashes of how often the place occurs on each page, ``low`` and ``high`` are the
+    least and greatest hash of a page's text there; ``chars`` counts characters, ``linked`` those in links.
     """
+    columns = ["kind", "pages", "vector", "chars", "linked", "low", "high"]
     for frame in batches:
-        total: dict[tuple[str, str, int], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+        total: dict[tuple[str, int], list[int]] = {}
         for page_id, host_, html in zip(frame["page_id"], frame["host"], frame["html"], strict=True):
-            found = [(p, t, link) for p, t, link in texts(html or "") if p and not t.isspace()]
-            counts = Counter((p, 0) for p in dict.fromkeys([ROOT, *(p for p, _, _ in found)]))
-            if all(kind(p) < 2 for p, _, _ in found):
-                counts.update((p, _text_hash(t) or 1) for p, t, _ in found)
-            for (p, text), count in counts.items():
-                row = total[host_, p, text]
-                row[0] += 1
-                row[1] += zlib.crc32(f"{page_id}:{count}".encode())
-            for p, text, link in found:
-                row = total[host_, p, 0]
-                row[2] += len(text)
-                row[3] += len(text) * link
-        yield pd.DataFrame([(*key, *row) for key, row in total.items()],
-                           columns=["host", "place", "text", "pages", "vector", "chars", "linked"])
+            counts, content, chars, linked, kinds = Counter(), Counter(), Counter(), Counter(), {}
+            for place, text, link in texts(html or ""):
+                if not place:
+                    continue
+                key = place.key
+                kinds[key] = place.kind
+                if not text:
+                    counts[key] += 1
+                elif words := " ".join(unescape(text).split()):
+                    content[key] = zlib.crc32(words.encode("utf-8", "replace"), content[key])
+                    chars[key] += len(words)
+                    linked[key] += len(words) * link
+            for key, count in counts.items():
+                row = total.setdefault((host_, key), [kinds[key], 0, 0, 0, 0, content[key], content[key]])
+                row[1] += 1
+                row[2] += zlib.crc32(f"{page_id}:{count}".encode())
+                row[3] += chars[key]
+                row[4] += linked[key]
+                row[5], row[6] = min(row[5], content[key]), max(row[6], content[key])
+        yield pd.DataFrame([(*key, *row) for key, row in total.items()], columns=["host", "place", *columns])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``(host, slots, constants)`` of each host in ``pages (page_id, host, html)``.
+    """``(host, places, scores)``: the template of each host in ``pages (page_id, host, html)``.
 
-    ``slots`` are the places of the host's template that hold its articles,
-    ``constants`` the hashes of texts that stand on all its pages.
+    The score says how likely a place holds the article: 0 if it is boilerplate, holds mostly links
+    or the same text on all pages; one more if its text varies, and two more in a marked article.
     """
+    sums = [F.sum(c).alias(c) for c in ("pages", "vector", "chars", "linked")]
     tokens = settled(pages.mapInPandas(
-        occurrences, "host string, place string, text long, pages long, vector long, chars long, linked long"
-    ).groupBy("host", "place", "text").agg(*(F.sum(c).alias(c) for c in ("pages", "vector", "chars", "linked"))))
-    roots = tokens.where((F.col("place") == ROOT) & (F.col("text") == 0)).select(
-        "host", F.col("pages").alias("all"), F.col("vector").alias("everywhere"))
+        occurrences, "host string, place long, kind int, pages long, vector long, chars long, linked long, low long, high long"
+    ).groupBy("host", "place", "kind").agg(*sums, F.min("low").alias("low"), F.max("high").alias("high")))
+    roots = tokens.where("place = 0").select("host", F.col("pages").alias("all"), F.col("vector").alias("everywhere"))
+    differs = (F.col("low") != F.col("high")) | (F.col("pages") < CONSTANT_PAGES)
+    # A place without text of its own passes its score on to what stands inside; the page as a whole does not.
+    varies = F.when(F.col("chars") > 0, differs).otherwise(F.col("place") != 0).cast("int")
+    score = F.when(F.col("kind") == 2, 2 + varies).when(
+        (F.col("kind") == 1) & (2 * F.col("linked") <= F.col("chars")), varies).otherwise(0)
     frequent = tokens.join(roots, "host").where(F.col("pages") >= FREQUENT * F.col("all"))
-    token = F.struct("place", "text", "chars", "linked")
-    classes = frequent.groupBy("host", "all", "everywhere", "vector").agg(F.collect_list(token).alias("tokens"))
+    classes = frequent.groupBy("host", "everywhere", "vector").agg(F.collect_list(F.struct("place", score.alias("score"))).alias("tokens"))
     valid = classes.where((F.size("tokens") > 1) | (F.col("vector") == F.col("everywhere")))
+    return valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("tokens")).select(
+        "host", F.col("tokens.place").alias("places"), F.col("tokens.score").alias("scores"))
+
 
-    @F.pandas_udf("array<string>")
-    def article_slots(found: pd.Series) -> pd.Series:
-        # Without a marked article, places that are mostly links are menus.
-        return pd.Series([sorted(slots(t["place"] for t in row if not t["text"] and (
-            kind(t["place"]) == 2 or 2 * t["linked"] <= t["chars"]))) for row in found], dtype=object)
-
-    constant = F.transform(F.filter("tokens", lambda t: t["text"] != 0), lambda t: t["text"])
-    is_constant = (F.col("vector") == F.col("everywhere")) & (F.col("all") >= CONSTANT_PAGES)
-    return valid.groupBy("host").agg(
-        F.flatten(F.collect_list("tokens")).alias("tokens"),
-        F.flatten(F.collect_list(F.when(is_constant, constant))).alias("constants")).select(
-        "host", article_slots("tokens").alias("slots"), "constants")
-
-
-def article_parts(found: list[tuple[str | None, str, bool]], template: Iterable[str], fixed: frozenset[int]) -> set[str]:
-    """Places of a page inside the article slots of its template, such as lists that only some articles have."""
-    slots_ = [s for s in template if kind(s) == 1]
-    if not slots_:
-        return set()
-    chars, linked, own = Counter(), Counter(), set()
-    for p, t, link in found:
-        if p and not t.isspace():
-            chars[p] += len(t)
-            linked[p] += len(t) * link
-            if _text_hash(t) not in fixed:
-                own.add(p)
-    # A slot with only constant text holds no article; the root holds one only if its text stands there.
-    holders = tuple(s for s in slots_ if s in own or (s not in chars and s != ROOT))
-    return {p for p in chars if kind(p) == 1 and 2 * linked[p] <= chars[p] and p.startswith(holders)}
-
-
-def main_text(html: str, template: Iterable[str], constants: Iterable[int]) -> str:
-    """What the article slots of a page hold, as one line."""
+def filled_slots(places: dict[int, Place], template: dict[int, int]) -> dict[int, int]:
+    """For each place, the nearest one around it, or itself, that the template has."""
+    known = {key: key for key in template}
+    for place in places.values():
+        path = []
+        while place and place.key not in known:
+            path.append(place.key)
+            place = place.above
+        if place:
+            known.update(dict.fromkeys(path, known[place.key]))
+    return known
+
+
+def main_text(html: str, template: dict[int, int]) -> str:
+    """What a page has in the article slots of its template, as one line.
+
+    The slots with the highest score that the page has are its article.  Where it has none, as
+    on a page unlike the rest of its host, its own places are the template.
+    """
     found = [*texts(html)]
-    here = {p for p, t, _ in found if p and not t.isspace()}
-    # Places that the template does not know, as on a page unlike the rest, are judged on their own.
-    wanted = here.intersection(template) | (slots(here) if here.isdisjoint(template) else
-                                            {p for p in here if kind(p) == 2})
-    fixed = frozenset(constants)
-    wanted |= article_parts(found, template, fixed)
+    places, chars, linked = {}, Counter(), Counter()
+    for place, text, link in found:
+        if place:
+            places[place.key] = place
+            chars[place.key] += len(text)
+            linked[place.key] += len(text) * link
+    slots = filled_slots(places, template)
+    scores = {}
+    for key, place in places.items():
+        if place.kind and key in slots:
+            scores[key] = template[slots[key]]
+            if key not in template:
+                if place.kind == 2:  # an article that few pages of the host mark
+                    scores[key] = scores[key] if scores[key] > 1 else 3
+                elif 2 * linked[key] > chars[key]:
+                    scores[key] = 0
+    if scores and not any(scores.values()):
+        scores = {key: place.kind for key, place in places.items()}
+    best = max(scores.values(), default=0)
     return " ".join("".join(
-        unescape(t) if p else t for p, t, _ in found
-        if not p or (p in wanted and not (fixed and kind(p) < 2 and _text_hash(t) in fixed))).split())
+        unescape(text) if place else text for place, text, _ in found
+        if not place or (best and scores.get(place.key) == best)).split())
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -203,17 +230,18 @@ def extracted(pages: DataFrame) -> DataFrame:
 
     The text is the page's article: character references decoded, white space as
     single spaces, empty if there is none or ``html`` is NULL.  Other columns are
-    ignored and repeated rows each get their row.
+    ignored and repeated rows each get their row.  Broken markup of any length is
+    read in time proportional to it.
     """
     hosted = pages.select("page_id", "url", host("url").alias("host"), "html")
     known = sized(settled(templates(hosted.drop("url"))))
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, template: pd.Series, constants: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h or "", s if s is not None else (), c if c is not None else ())
-                          for h, s, c in zip(html, template, constants, strict=True)], dtype=object)
+    def text(html: pd.Series, places: pd.Series, scores: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h or "", dict(zip(p, s, strict=True)) if p is not None else {})
+                          for h, p, s in zip(html, places, scores, strict=True)], dtype=object)
 
-    return hosted.join(known, "host", "left").select("page_id", "url", text("html", "slots", "constants").alias("text"))
+    return hosted.join(known, "host", "left").select("page_id", "url", text("html", "places", "scores").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
