@@ -27,14 +27,21 @@ def test_distrust_goes_to_who_links_to_blocked_hosts(spark):
     rows = [(1, "x://casino.test/a", None), (2, "x://farm.test/a", '<a href="http://casino.test/">'),
             (3, "x://fine.test/a", "<a HREF='//good.test/x'>"), (4, "x://good.test/a", None),
             (5, "x://m.farm.test/b", ""), (6, "x://good.test/b", None)]
-    got = verdicts(spark, rows, rules=(urls.Rule("allow", "good.test"),))
+    known = spark.createDataFrame([("Casino.test", "block"), ("unseen.test", "block"), (None, "block")], "host string, verdict string")
+    got = verdicts(spark, [*rows, rows[0], rows[1]], rules=(urls.Rule("allow", "good.test"),), known=known)
     assert [got[i][3] for i in range(1, 7)] == ["block", "block", "allow", "allow", "block", "allow"]
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    rows = [(i, f"x://h{i}.test/", f"<a href=//h{i + 1}.test/>") for i in range(30)] + [(30, "x://h30.test/", ""), (40, "x://far.test/", "")]
+    got = verdicts(spark, rows, rules=(urls.Rule("block", "h30.test"),))
+    assert {i for i, row in got.items() if row[3] == "block"} == {*range(31)}
+
+
 def test_ranks_match_power_iteration(spark):
     links = {"a": ["b", "c"], "b": ["c"], "c": ["a"]}
     walk, expected = {"a": 1.0}, {}
-    for _ in range(urls.STEPS + 1):
+    for _ in range(200):
         following = {}
         for node, mass in walk.items():
             expected[node] = expected.get(node, 0) + (1 - urls.FOLLOW) * mass
@@ -43,7 +50,7 @@ def test_ranks_match_power_iteration(spark):
         walk = following
     edges = spark.createDataFrame([("t", a, b) for a, to in links.items() for b in to], "kind string, src string, dst string")
     seeds = spark.createDataFrame([("t", "a", 1.0)], "kind string, host string, start double")
-    got = {r["host"]: r["rank"] for r in urls.spread(seeds, edges).collect()}
+    got = {r["host"]: r["rank"] for r in urls.spread(seeds, edges, tolerance=1e-9).collect()}
     assert got == pytest.approx(expected)
 
 
