@@ -158,15 +158,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one of smallest ``doc_id``.
+    """``docs`` with one row of each near-duplicate group: that of smallest ``doc_id``, ties by text.
 
-    Rows that repeat a ``doc_id`` are cut to one as well.
+    Rows are told apart by id and text.  Different texts that share an id both stay, rows without
+    an id are treated like others but give way to those that have one, and of rows that repeat
+    both id and text one stays.
     """
-    groups = settled(near_duplicates(docs, shingle, radius))
-    copies = settled(groups.where("doc_id != component_id").select("doc_id").distinct())
-    kept = docs.join(sized(copies), "doc_id", "left_anti").select(docs.columns)
-    ids = groups.where("doc_id = component_id").groupBy("doc_id").count()
-    return kept if ids.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    key = {"_id": F.xxhash64("doc_id", "text"), "_check": F.hash("doc_id", "text")}
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", *[c.alias(name) for name, c in key.items()])
+    groups = settled(near_duplicates(docs.select(order.alias("doc_id"), "text"), shingle, radius))
+    row, first = F.col("doc_id"), F.col("component_id")
+    copies = settled(groups.where(row != first).select("doc_id._id", "doc_id._check").distinct())
+    kept = docs.withColumns(key).join(sized(copies), [*key], "left_anti")
+    repeated = settled(groups.where(row == first).groupBy("doc_id._id", "doc_id._check").count().where("count > 1").select(*key))
+    if not repeated.isEmpty():
+        again = sized(repeated)
+        one = kept.join(again, [*key], "left_semi").dropDuplicates([*key])
+        kept = kept.join(again, [*key], "left_anti").unionByName(one)
+    return kept.select(docs.columns)
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
