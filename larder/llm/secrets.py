@@ -5,12 +5,15 @@ identifier.  Identifiers repeat what stands around them and in other files, so
 they add little to a compressed text; a random key adds nearly every byte.  Each
 such string is therefore compressed after its surroundings, with the corpus's own
 most frequent identifier words as a zstandard dictionary, and is reported if its
-marginal size stays close to its length.
+marginal size stays close to that of a random string of its length and alphabet.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pandas as pd
 import zstandard
@@ -40,8 +43,11 @@ KINDS = ("assign", "access", "hex", "novel")
 # Words of the identifier dictionary, the most frequent ones beside candidates.
 DICTIONARY_WORDS = 4_000
 LEVEL = 3
-# Least share of a candidate's bytes that compression cannot save.
+# Least size of a candidate, compressed, against that of a random string.
 NOVELTY = 0.8
+# Alphabets of random strings; a string's own is the first that has all its characters.
+ALPHABETS = [digits, "0123456789abcdef", "0123456789ABCDEF", ascii_lowercase, ascii_uppercase, ascii_lowercase + digits,
+             ascii_uppercase + digits, ascii_letters, ascii_letters + digits, ascii_letters + digits + "+/_-="]
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 _CANDIDATES = "array<struct<start:int,end:int,value:string,around:string>>"
@@ -88,10 +94,18 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
     return out
 
 
+@lru_cache(maxsize=1_000)
+def noise(alphabet: str, length: int) -> bytes:
+    """A random string, the same each time."""
+    return "".join(Random(length).choices(alphabet, k=length)).encode()
+
+
 def novelty(value: str, around: str, compressor: zstandard.ZstdCompressor) -> float:
-    """Bytes that ``value`` adds to its compressed surroundings, per byte of its own."""
+    """Bytes that ``value`` adds to its compressed surroundings, for each that a random string would add."""
+    alphabet = next(a for a in ALPHABETS if not set(value) - set(a))
     before, own = around.encode(), value.encode()
-    return (len(compressor.compress(before + own)) - len(compressor.compress(before))) / len(own)
+    alone = len(compressor.compress(before))
+    return (len(compressor.compress(before + own)) - alone) / (len(compressor.compress(before + noise(alphabet, len(own)))) - alone)
 
 
 def identifier_dictionary(found: DataFrame, words: int = DICTIONARY_WORDS) -> bytes:
