@@ -28,10 +28,8 @@ CENTROIDS = 64
 SAMPLE = 8_192
 ROUNDS = 12
 # Share of all vectors that a query is compared with.  On vectors without any
-# structure, the hardest case, this finds about 95 % of the nearest 20.
-VISIT = 0.5
-# Fewest vectors that a query is compared with, if there are as many.
-VISIT_LEAST = 2_000
+# structure, the hardest case, this finds over 92 % of the nearest 20.
+VISIT = 0.55
 # Numbers in the vectors of a shard, and queries that meet a shard at a time.
 SHARD_NUMBERS = 1 << 19
 QUERY_BLOCK = 1_024
@@ -145,7 +143,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST,
     for place, count in entries.groupBy("cell").count().collect():
         index.sizes[place] = count
     held = int(index.sizes.sum())
-    least = max(VISIT_LEAST, nearest + 1, int(visit * held))
+    least = max(nearest + 1, int(visit * held))
     filled = spark.sparkContext.broadcast(index)
 
     @F.pandas_udf("binary")

@@ -51,8 +51,7 @@ def test_small_tables_are_searched_whole(spark, monkeypatch):
     assert [s for r in got.values() for _, s in r] == pytest.approx([s for r in wanted.values() for _, s in r])
 
 
-def test_recall(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "VISIT_LEAST", 0)
+def test_recall(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()]
     got = found(neighbours.embedding_neighbours(spark, folder))
