@@ -17,7 +17,7 @@ from larder.functions import columns as C
 from larder.plans.curated import CURATED_VIEWS_SQL, Archive, ReviewSite
 from larder.session import run_folder
 from larder.sources import sinks
-from larder.sources.tables import conform, load_table, read_query
+from larder.sources.tables import conform, load_table, read_query, typed
 
 # ---------------------------------------------------------------------------
 # Sources and sinks.
@@ -49,6 +49,22 @@ def conformed_businesses(spark: SparkSession, root: str) -> DataFrame:
 CONFORMED_BUSINESSES_SQL = CURATED_VIEWS_SQL + "SELECT * FROM cur_business"
 
 
+def typed_elite_years(spark: SparkSession, root: str) -> DataFrame:
+    """Elite years, given as text, as the whole numbers that the elite table declares.
+
+    Tokens that are no number are left out; a number that the column cannot hold is an error.
+    """
+    users = ReviewSite(spark, root).users
+    tokens = users.select("user_id", F.explode(C.split_all("elite")).alias("token"))
+    years = tokens.select("user_id", F.trim("token").alias("elite")).where(F.col("elite").rlike("^[0-9]+$"))
+    return typed(years, schemas.ELITE)
+
+
+TYPED_ELITE_YEARS_SQL = CURATED_VIEWS_SQL + """
+SELECT user_id, CAST(trim(token) AS BIGINT) AS elite FROM elite_tokens WHERE regexp_full_match(trim(token), '[0-9]+')
+"""
+
+
 def create_location_table(spark: SparkSession, root: str) -> DataFrame:
     """Stores the location split as a new table (never replacing one) and
     reads it back.  Each run creates its own folder."""

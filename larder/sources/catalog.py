@@ -26,15 +26,22 @@ def read_named(spark: SparkSession, name: str) -> DataFrame:
 def point_to(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Make ``name`` stand for the Parquet files in ``folder`` and return the table.
 
-    A name that stood for other files leaves them where they are.  Tables whose
-    files would go with their name are not replaced.
+    A name that stood for other files leaves them where they are.  It moves in one step if the
+    columns stay the same; otherwise it is missing for a moment.  Tables whose files would go
+    with their name are not replaced.
     """
     namespace = name.rpartition(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)}")
-    if spark.catalog.tableExists(_quoted(name)) and spark.catalog.getTable(_quoted(name)).tableType == "MANAGED":
-        raise sinks.UnsafeOverwrite(f"refusing to replace {name}: its files would be deleted")
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
-    spark.catalog.createTable(_quoted(name), path=sinks.qualified(spark, folder), source="parquet")
+    location = sinks.qualified(spark, folder)
+    if spark.catalog.tableExists(_quoted(name)):
+        if spark.catalog.getTable(_quoted(name)).tableType == "MANAGED":
+            raise sinks.UnsafeOverwrite(f"refusing to replace {name}: its files would be deleted")
+        if read_named(spark, name).schema == spark.read.parquet(folder).schema:
+            spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION :location", {"location": location})
+            spark.catalog.refreshTable(_quoted(name))
+            return read_named(spark, name)
+        spark.sql(f"DROP TABLE {_quoted(name)}")
+    spark.catalog.createTable(_quoted(name), path=location, source="parquet")
     return read_named(spark, name)
 
 

@@ -96,6 +96,18 @@ def create_table(df: DataFrame, target: str, schema: T.StructType | None = None)
     return target
 
 
+def create_sorted_table(df: DataFrame, target: str, keys: list[str], schema: T.StructType) -> str:
+    """Store ``df`` at a new location in order of ``keys``, for lookups by the first of them.
+
+    Each file holds a range of keys and knows its least and greatest, and a Bloom filter tells
+    which keys between them it lacks, so readers skip nearly all other files.  Further keys
+    spread rows that share the first one over several files.
+    """
+    rows = typed(df, schema).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows.write.mode("errorifexists").option(f"parquet.bloom.filter.enabled#{keys[0]}", "true").parquet(target)
+    return target
+
+
 def promote_table(spark: SparkSession, staged: str, final: str) -> DataFrame:
     """Copy the staged table to ``final``, replacing it, and return ``final``."""
     if same_place(spark, staged, final):

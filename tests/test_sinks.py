@@ -5,12 +5,13 @@ import json
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from conftest import data_dir
 from larder import schemas
 from larder.jobs import curation
 from larder.sources import sinks
-from larder.sources.tables import SchemaMismatch, conform
+from larder.sources.tables import SchemaMismatch, conform, typed
 
 
 def test_snapshot_keeps_nulls(spark, tmp_path):
@@ -31,6 +32,21 @@ def test_overwrite_refuses_its_own_input(spark, tmp_path):
     assert spark.read.parquet(target).count() == 3
 
 
+def test_a_new_table_replaces_none(spark, tmp_path):
+    target = str(tmp_path / "t")
+    sinks.create_table(spark.range(3), target)
+    with pytest.raises(AnalysisException):
+        sinks.create_table(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_text_that_is_no_year_is_an_error(spark):
+    years = spark.createDataFrame([("u1", "2012"), ("u2", "20x4")], "user_id string, elite string")
+    assert typed(years.where("user_id = 'u1'"), schemas.ELITE).collect() == [("u1", 2012)]
+    with pytest.raises(Exception, match="elite is not bigint: 20x4"):
+        typed(years, schemas.ELITE).collect()
+
+
 def test_conform_rejects_missing_and_mistyped_columns(spark):
     df = spark.createDataFrame([(1, "x")], "id string, name string")
     with pytest.raises(SchemaMismatch):

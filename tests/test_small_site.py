@@ -79,6 +79,29 @@ CASES = [
     (curation.elite_years_job, ANY, [("u1", 2012), ("u1", None), ("u1", 2013), ("u2", None)]),
     (curation.friend_edges_job, ANY, [("u1", "u2"), ("u1", " u3"), ("u1", "u2"), ("u1", "None"), ("u2", "u1")]),
     (curation.curate_menus_job, ANY, [("dish", 5), ("menu", 4), ("location", 4), ("currency", 4), ("menu_page", 5), ("menu_item", 7)]),
+    (menus.items_of_frequent_dishes, "id", [(100,), (100,), (102,), (103,), (4,)]),  # above the mean of 5, 5, 1 and 8
+    (menus.avg_page_size, ANY, [(650 / 4, 855 / 5)]),
+    (menus.price_trend_by_decade, ANY, [(1900, 4, 1505.5 / 4, 1500.0)]),
+    (menus.dishes_by_decade, ANY, [(1900, 3, 5)]),
+    (menus.menu_size_by_decade, ANY, [(1900, 2, 6.0, 14.5, 2.0)]),
+    (menus.dish_appearance_ratio, "id ratio", [(1, 5 / 3000), (3, 0.1), (4, 8 / 2600)]),
+    (menus.price_range_top_dishes, "rank id range", [(1, 2, 2.0), (2, 1, 0.4), (3, 3, 0.0), (4, 4, 0.0)]),
+    (reviews.business_rating_check, ANY, [(5.0, 4.0)]),  # b1 has the most rows
+    (reviews.business_rating_gap, ANY, [("b1", 4.0, 2, 5.0, -1.0), ("b2", 3.0, 1, 4.0, -1.0), ("b3", 5.0, 1, 5.0, 0.0)]),
+    (reviews.rating_by_city, ANY, [(None, "REED", 2, 3.5, 3, round(14 / 3, 9))]),
+    (reviews.reviews_per_user, "user_id reviews businesses avg_stars", [("u1", 1, 1, 5.0), ("u2", 2, 2, 4.5), ("u3", 2, 2, 5.0)]),
+    (reviews.friend_review_activity, ANY, [("u1", 2, 7, 1), ("u2", 1, 2, 2), ("u3", 0, None, 2)]),
+    (reviews.friend_rating_agreement, "user_review_id friend_review_id same_rating", [("r1", "r2", True), ("r2", "r1", True)]),
+    (reviews.orientation_rating_summary, ANY, [("vertical", 1, 4.0), ("horizontal", 1, 4.0), ("N/A", 2, 3.0)]),
+    (lambda s, r: audits.raw_quality_report(s, r).where("column_name = 'times_appeared' or column_name = 'venue'"),
+     ANY, [("dish", "times_appeared", 5, 1, 3), ("menu", "venue", 4, 2, 1)]),
+    (steps.item_dish_full_join, "item_id dish_row_id", [(100, 1)] * 4 + [(103, 1)] * 2 + [(104, 1)] * 2 + [
+        (101, 2), (102, 4), (4, 4), (105, None), (106, None), (None, 3)]),
+    (steps.dish_query_input, "id name", [(1, "Coffee")] * 2 + [(2, "coffee "), (4, "Tea")]),
+    (steps.create_location_table, "menu_id location", [(1, "beta"), (2, " Beta"), (2, " Beta"), (3, None)]),
+    (steps.elite_tokens_nulled, ANY, [("u1", "2012", "2012"), ("u1", "None", None), ("u1", " 2013", " 2013"), ("u2", "", "")]),
+    (steps.typed_elite_years, ANY, [("u1", 2012), ("u1", 2013)]),
+    (curation.user_profile_job, "user_id elite review_count", [("u1", "2012,None, 2013", 7), ("u2", "", 2), ("u3", None, None)]),
     (lambda s, r: curation.table_job_trials(s, r, n=2), "job input_rows", [(job, 3 if job == "friend_edges_job" else 2)
                                                                           for job in curation.TABLE_JOBS]),
 ]
@@ -137,11 +160,27 @@ def test_menu_documents(spark, root, tmp_path):
     assert len(lines) == 3 and all(set(line) == {"menu_id", "place", "date", "pages"} for line in lines)
 
 
+def test_longest_lives_and_best_businesses(spark, tmp_path, monkeypatch):
+    years = {1: (1900, 1950), 2: (1890, 1910), 3: (0, 1950), 4: (1960, 1950), 5: (1900, None)}
+    monkeypatch.setitem(small_site.ROWS, "dish", [{"id": i, "name": f"d{i}", "first_appeared": a, "last_appeared": b} for i, (a, b) in years.items()])
+    stars = {"b1": [4] * 10, "b2": [5] * 9 + [4], "b3": [5] * 9}
+    monkeypatch.setitem(small_site.ROWS, "review", [{"review_id": f"{b}{i}", "business_id": b, "user_id": "u1", "stars": n}
+                                                     for b, given in stars.items() for i, n in enumerate(given)])
+    small_site.write(tmp_path, schemas.RAW)
+    assert [(r["rank"], r.id, r.lifespan) for r in menus.dish_lifespan_top(spark, str(tmp_path)).orderBy("rank").collect()] == [(1, 1, 50), (2, 2, 20)]
+    best = reviews.top_businesses_by_city(spark, str(tmp_path)).orderBy("rank").collect()
+    assert [(r.city_key, r["rank"], r.business_id, r.reviews, r.review_mean) for r in best] == [("REED", 1, "b2", 10, 4.9), ("REED", 2, "b1", 10, 4.0)]
+
+
 def test_tables_have_qualified_names(spark, root):
     from larder.sources import catalog, sinks
 
-    for _ in range(2):
+    for turn in range(2):
         counts = {r.table_name: r.row_count for r in archive.catalog_publish_job(spark, root, "menus_t", "reviews_t").collect()}
+        if not turn:
+            spark.sql("ALTER TABLE menus_t.menu SET TBLPROPERTIES ('kept' = 'yes')")
+    # The name moved to other files without being dropped.
+    assert spark.sql("SHOW TBLPROPERTIES menus_t.menu ('kept')").first().value == "yes"
     assert counts["review"] == 4 and len(counts) == 11
     assert catalog.read_named(spark, "menus_t.menu").columns == schemas.CURATED_MENU.names
     with pytest.raises(sinks.UnsafeOverwrite):
