@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the
 folder of the input tables.  All but the last return documents with the same
-columns; the last returns their places in training sequences.
+columns; the last returns their places in training sequences.  NULL and empty texts stay
+until the language stage, which cannot name their language; of repeated rows one stays.
 """
 
 from __future__ import annotations
@@ -28,14 +29,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: st
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without a notable share of benchmark passages."""
-    return decontaminate.without_contaminated(docs, read(spark, tables, "benchmark"))
+    """Documents without a notable share of benchmark passages, and without the passages of the others."""
+    return measured(decontaminate.without_contaminated(docs, read(spark, tables, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, personal data replaced by its kind and ``n_chars`` brought up to date."""
-    out = private.masked(docs)
-    return out.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else out
+    """All documents, personal data replaced by its kind."""
+    return measured(private.masked(docs).select(docs.columns))
+
+
+def measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if it has that column, brought up to date with the text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

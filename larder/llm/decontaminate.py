@@ -199,9 +199,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: int = COVERAGE) -> DataFrame:
-    """``docs`` without contaminated documents; the others stay as they are."""
-    match = passages(benchmark)
-    return docs.where((match["n_hit"] == 0) | (coverage * match["n_hit"] < match["n_words"]))
+    """``docs`` without contaminated documents, and without the passages that the others hold.
+
+    Documents that share nothing with the benchmark stay as they are, as do NULL texts; repeated
+    rows are treated alike.
+    """
+    found = docs.withColumn("_found", passages(benchmark)).where(f"_found.n_hit = 0 or {coverage} * _found.n_hit < _found.n_words")
+    return found.withColumn("text", F.col("_found.clean")).select(docs.columns)
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:

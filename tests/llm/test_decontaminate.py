@@ -50,6 +50,10 @@ def test_documents(spark):
     kept = decontaminate.without_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 5, 7]
+    # Passages are gone from what stays, and all else is as it was.
+    assert {r.n_hit for r in decontaminate.contamination(kept, items).collect()} == {0}
+    before = {(r.doc_id, r.clean) for r in decontaminate.contamination(docs, items).collect()}
+    assert {(r.doc_id, r.text) for r in kept.collect()} <= before
 
 
 def test_empty_tables(spark):
