@@ -165,14 +165,8 @@ def item_automaton(benchmark: DataFrame, window: int = WINDOW) -> ItemAutomaton:
     return ItemAutomaton(items, window)
 
 
-def passages(benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> Column:
-    """What a text shares with the benchmark, as a struct.
-
-    ``n_words`` and ``n_hit`` count its words and those within passages,
-    ``item_ids`` lists the items in text order, ``clean`` is the text without the
-    passages.  NULL has no words and stays NULL.  Items without an id count as
-    passages but not as items; items that repeat an id count once.
-    """
+def _matcher(benchmark: DataFrame, window: int = WINDOW):
+    """The function behind :func:`passages`."""
     shared = benchmark.sparkSession.sparkContext.broadcast(item_automaton(benchmark, window))
 
     @F.pandas_udf("n_words long, n_hit long, item_ids array<string>, clean string")
@@ -185,7 +179,18 @@ def passages(benchmark: DataFrame, text: str = "text", window: int = WINDOW) ->
                          without_ranges(value, ranges) if ranges else value))
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "item_ids", "clean"])
 
-    return match(text)
+    return match
+
+
+def passages(benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> Column:
+    """What a text shares with the benchmark, as a struct.
+
+    ``n_words`` and ``n_hit`` count its words and those within passages,
+    ``item_ids`` lists the items in text order, ``clean`` is the text without the
+    passages.  NULL has no words and stays NULL.  Items without an id count as
+    passages but not as items; items that repeat an id count once.
+    """
+    return _matcher(benchmark, window)(text)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -204,7 +209,9 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: int =
     Documents that share nothing with the benchmark stay as they are, as do NULL texts; repeated
     rows are treated alike.
     """
-    found = docs.withColumn("_found", passages(benchmark)).where(f"_found.n_hit = 0 or {coverage} * _found.n_hit < _found.n_words")
+    # Texts are matched once: Spark would repeat a deterministic function for the filter.
+    match = _matcher(benchmark).asNondeterministic()
+    found = docs.withColumn("_found", match("text")).where(f"_found.n_hit = 0 or {coverage} * _found.n_hit < _found.n_words")
     return found.withColumn("text", F.col("_found.clean")).select(docs.columns)
 
 
