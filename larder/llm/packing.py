@@ -19,11 +19,12 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ SHORT_SHARE = 8
 GROUPS = 4096
 # Pieces of one length are numbered in slices of about this many.
 SLICE_ROWS = 1_000
+# So many documents are turned into Python strings at a time.
+TEXTS_AT_ONCE = 500
+
+_PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+                    ("ids_crc32", pa.int64())])
 
 
 class Encoder:
@@ -52,11 +58,15 @@ class Encoder:
     """
 
     def __init__(self, definition: str, ranks: bytes):
+        self.definition = definition
         self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
-        self.exact = Tokenizer.from_str(definition)
         self.fast = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, special_tokens={}, mergeable_ranks={
             base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
 
+    @cached_property
+    def exact(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
+
     def ids(self, text: str) -> np.ndarray:
         if any(token in text for token in self.special):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4")
@@ -78,22 +88,22 @@ def pieces(docs: DataFrame, folder: str, size: int = SEQUENCE) -> DataFrame:
     files = docs.sparkSession.sparkContext.broadcast(
         (path.with_suffix(".json").read_text(), path.with_suffix(".tiktoken").read_bytes()))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(*files.value)
-        for frame in batches:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                ids = np.append(encoder.ids(text or ""), np.uint32(END))
-                first = len(ids) % size or size
-                for piece, end in enumerate(range(first, len(ids) + 1, size)):
-                    start = max(0, end - size)
-                    if not piece:
-                        start = 0
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(
-                {"doc_id": "Int64"})
-
-    return docs.select("doc_id", "text").mapInPandas(
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = []
+                for doc_id, text in zip(*batch.slice(at, TEXTS_AT_ONCE).to_pydict().values(), strict=True):
+                    ids = np.append(encoder.ids(text or ""), np.uint32(END))
+                    first = len(ids) % size or size
+                    for piece, end in enumerate(range(first, len(ids) + 1, size)):
+                        start = end - size if piece else 0
+                        rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, field.type) for values, field in zip(zip(*rows, strict=True), _PIECE, strict=True)],
+                    schema=_PIECE)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
