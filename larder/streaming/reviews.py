@@ -12,7 +12,9 @@ so output is exactly-once without a transactional table format:
   deduplication on ``review_id``) and quarantines reviews without a rating;
 * :func:`daily_business_reviews` and :func:`business_ratings` keep running
   aggregates in state and write, per batch, the groups that changed; the
-  current table is the latest row of each group (:func:`latest_per_key`);
+  current table is the latest row of each group (:func:`current_rows`), and old
+  batches are folded into one table, so that reading it does not get slower
+  with every batch (:func:`fold_batches`);
 * :func:`weekly_reviews` counts reviews per business and week with a
   watermark: a week is written once the watermark passes its end, and
   reviews arriving later than the allowance are dropped.
@@ -21,6 +23,7 @@ so output is exactly-once without a transactional table format:
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -33,6 +36,12 @@ from larder.functions import columns as C
 from larder.session import run_folder
 from larder.sources.tables import complete, marked
 
+# Old batches are folded once so many of them wait for it.
+FOLD_EVERY = 50
+
+DAILY = schemas.schema_from("business_id string, date date, reviews bigint, avg_stars double")
+RATINGS = schemas.schema_from("business_id string, reviews bigint, avg_stars double, last_date date")
+
 
 def review_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The review files at ``path`` (a folder, or a pattern of names) as a stream.
@@ -74,6 +83,49 @@ def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> Da
     return batches.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+def _folders_with(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the folders that hold the files matching ``pattern``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().getParent().getName() for status in found or []]
+
+
+def _last_fold(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """The last batch in the newest complete fold and that fold's folder; ``(-1, None)`` without one."""
+    # Spark writes the marker last, so a fold that was stopped half-way has none.
+    folds = [(int(name.split("-")[0]), name) for name in _folders_with(spark, f"{table}/folded/*/_SUCCESS")]
+    upto, name = max(folds, default=(-1, None))
+    return upto, name and f"{table}/folded/{name}"
+
+
+def current_rows(spark: SparkSession, table: str, schema: T.StructType, keys: list[str],
+                 upto: int | None = None) -> DataFrame:
+    """The latest row of each key, as of batch ``upto`` or now: from the newest fold and the batches after it."""
+    folded, fold = _last_fold(spark, table)
+    rows = read_batches(spark, table, schema).where(F.col("batch_id") > folded)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    if fold:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(fold).withColumn("batch_id", F.lit(folded).cast("long")))
+    return latest_per_key(rows, keys, [name for name in schema.names if name not in keys])
+
+
+def fold_batches(spark: SparkSession, table: str, schema: T.StructType, keys: list[str],
+                 every: int = FOLD_EVERY) -> int | None:
+    """Store the latest row of each key as one table if ``every`` batches or more wait for it.
+
+    Returns the last batch folded, or None if too few wait.  The newest batch is left out, since
+    a stream that was stopped may write it again.  Nothing is removed: folded batches and
+    older folds are no longer read, and the table's owner may delete them.
+    """
+    batches = [int(name.split("=")[1]) for name in _folders_with(spark, f"{table}/batch_id=*/_SUCCESS")]
+    upto = max(batches, default=0) - 1
+    if upto - _last_fold(spark, table)[0] < every:
+        return None
+    current_rows(spark, table, schema, keys, upto).write.parquet(f"{table}/folded/{upto}-{uuid.uuid4().hex}")
+    return upto
+
+
 def _run(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
          output_mode: str = "append") -> None:
     query = (
@@ -180,16 +232,16 @@ def business_daily_reviews_stream(spark: SparkSession, root: str, state: str | N
     """Streams the review table into per-business daily counts and returns them."""
     base = state or run_folder(spark, root)
     daily_business_reviews(_review_table_stream(spark, root), f"{base}/table", f"{base}/_checkpoint")
-    schema = schemas.schema_from("business_id string, date date, reviews bigint, avg_stars double")
-    return latest_per_key(read_batches(spark, f"{base}/table", schema), ["business_id", "date"], ["reviews", "avg_stars"])
+    fold_batches(spark, f"{base}/table", DAILY, ["business_id", "date"])
+    return current_rows(spark, f"{base}/table", DAILY, ["business_id", "date"])
 
 
 def business_rating_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Streams the review table into running business ratings and returns them."""
     base = state or run_folder(spark, root)
     business_ratings(_review_table_stream(spark, root), f"{base}/table", f"{base}/_checkpoint")
-    schema = schemas.schema_from("business_id string, reviews bigint, avg_stars double, last_date date")
-    return latest_per_key(read_batches(spark, f"{base}/table", schema), ["business_id"], ["reviews", "avg_stars", "last_date"])
+    fold_batches(spark, f"{base}/table", RATINGS, ["business_id"])
+    return current_rows(spark, f"{base}/table", RATINGS, ["business_id"])
 
 
 def weekly_reviews_with_watermark(spark: SparkSession, root: str, lateness: str = "14 days",

@@ -1,5 +1,6 @@
 """Streaming jobs over review files that arrive in several batches, with a restart."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -51,9 +52,42 @@ def test_ingest_and_aggregates_survive_restart(spark, tmp_path):
                       normalised(duckdb_rows(streams.BUSINESS_DAILY_REVIEWS_STREAM_SQL, root)))
 
 
-def test_weekly_windows_drop_reviews_beyond_lateness(spark, tmp_path):
-    import datetime as dt
+def test_folded_batches_are_read_once(spark, tmp_path):
+    table = str(tmp_path / "ratings")
+    day = dt.date(2018, 1, 1)
+
+    def batch(number, rows):
+        spark.createDataFrame([(*row, day) for row in rows], streams.RATINGS).write.mode("overwrite").parquet(
+            f"{table}/batch_id={number}")
+
+    def current():
+        return {tuple(r)[:3] for r in streams.current_rows(spark, table, streams.RATINGS, ["business_id"]).collect()}
+
+    def fold():
+        return streams.fold_batches(spark, table, streams.RATINGS, ["business_id"], every=2)
+
+    assert current() == set() and fold() is None
+    batch(0, [("a", 1, 5.0), ("b", 1, 2.0)])
+    batch(1, [("a", 2, 4.0), (None, 1, 1.0)])
+    assert fold() is None  # the newest batch may be written again, so only one could be folded
+    batch(2, [("b", 2, 3.0)])
+    batch(3, [])
+    assert current() == {("a", 2, 4.0), ("b", 2, 3.0), (None, 1, 1.0)}
+    assert fold() == 2 and fold() is None
+    # Folded batches are no longer read; the newest one counts as it is now.
+    batch(0, [("x", 9, 9.0)])
+    batch(3, [("a", 3, 3.0), (None, 2, 2.0)])
+    assert current() == {("a", 3, 3.0), ("b", 2, 3.0), (None, 2, 2.0)}
+    # A fold that was stopped half-way has no marker and does not count.
+    spark.createDataFrame([("y", 1, 1.0, day)], streams.RATINGS).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/folded/3-stopped")
+    batch(4, [("c", 1, 1.0)])
+    batch(5, [("c", 2, 1.5)])
+    assert fold() == 4
+    assert current() == {("a", 3, 3.0), ("b", 2, 3.0), (None, 2, 2.0), ("c", 2, 1.5)}
+
 
+def test_weekly_windows_drop_reviews_beyond_lateness(spark, tmp_path):
     import pyarrow as pa
 
     def rows(ids, day):
