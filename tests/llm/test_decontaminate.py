@@ -56,6 +56,17 @@ def test_documents(spark):
     assert {(r.doc_id, r.text) for r in kept.collect()} <= before
 
 
+def test_long_and_repeated_documents(spark):
+    passage = " ".join(f"item{i}" for i in range(20))
+    text = "filler words, " * 100_000 + passage + " item0 item1" * 100_000
+    docs = spark.createDataFrame([(1, text, "x")] * 2 + [(2, " ".join([passage] * 5_000), "x")], DOCS)
+    items = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    got = [(r.doc_id, r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in decontaminate.contamination(docs, items).collect()]
+    assert got == [(1, 400_020, 20, ["7"], False)] * 2 + [(2, 100_000, 100_000, ["7"], True)]
+    kept = decontaminate.without_contaminated(docs, items).collect()
+    assert [(r.doc_id, r.text) for r in kept] == [(1, text.replace(passage, "", 1))] * 2
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text", None)], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")

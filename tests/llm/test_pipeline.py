@@ -21,9 +21,12 @@ def test_odd_documents(spark):
     english = "the cat sat on the mat and looked at the dog {} while it was raining outside the old house"
     rows = [(i, english.format(i), "en", "a", 0, "k") for i in range(9)]
     rows += [(20, None, "en", None, None, None), (21, "", "en", "a", 0, "k"), (3, english.format(3), None, None, 0, "k")]
+    rows.append((30, " ".join(f"{english.format(i)} by the river" for i in range(10_000)), "en", "b", 0, "k"))
     for docs in (spark.createDataFrame(rows, schema), spark.createDataFrame([], schema)):
-        for _, stage in corpus_pipeline.STAGES[:-1]:
+        for name, stage in corpus_pipeline.STAGES[:-1]:
             out = stage(spark, docs, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
             assert out.columns == docs.columns
             assert out.count() <= docs.count()
+            if name in ("benchmark", "personal_data"):
+                assert {r.doc_id for r in out.collect()} == {r.doc_id for r in docs.collect()}
         corpus_pipeline.pack_sequences(spark, docs, "").collect()

@@ -54,5 +54,13 @@ def test_ranks_match_power_iteration(spark):
     assert got == pytest.approx(expected)
 
 
+def test_long_pages(spark):
+    rows = [(1, "x://casino.test/" + "a/" * 500_000, "text " * 400_000),
+            (2, "x://farm.test/a", "text " * 400_000 + "<a href='http://casino.test/'>")]
+    got = verdicts(spark, rows, rules=(urls.Rule("block", "casino.test"),))
+    assert got[1] == ("casino.test", "/" + "a/" * 500_000, "casino.test/", "block")
+    assert got[2][3] == "block"
+
+
 def test_empty_table(spark):
     assert verdicts(spark, []) == {}
