@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.tables import read
+from larder.llm.tables import read, stored
 
 WINDOW = 13
 # A document is contaminated if at least one word in this many lies in a passage.
 COVERAGE = 20
-# Most benchmark words that one automaton takes; every executor holds it whole.
+# Most benchmark words that one automaton takes, since every executor holds it whole; more make several.
 MOST_ITEM_WORDS = 2_000_000
 
 # ASCII letters in lower case, digits and everything beyond ASCII make words.
@@ -154,52 +156,100 @@ def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def item_automaton(benchmark: DataFrame, window: int = WINDOW) -> ItemAutomaton:
-    """The automaton of ``benchmark (item_id, text)``; refuses what executors could not hold."""
-    items, total = [], 0
-    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        items.append((item, words(text)))
-        total += len(items[-1][1])
-        if total > MOST_ITEM_WORDS:
-            raise ValueError(f"the benchmark has over {MOST_ITEM_WORDS} words: check it in parts")
-    return ItemAutomaton(items, window)
-
-
-def _matcher(benchmark: DataFrame, window: int = WINDOW):
-    """The function behind :func:`passages`."""
-    shared = benchmark.sparkSession.sparkContext.broadcast(item_automaton(benchmark, window))
-
-    @F.pandas_udf("n_words long, n_hit long, item_ids array<string>, clean string")
-    def match(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value in texts:
-            own = words(value)
-            ranges, found = shared.value.find(own)
-            rows.append((len(own), sum(b - a for a, b in ranges), sorted(found - {None}),
-                         without_ranges(value, ranges) if ranges else value))
-        return pd.DataFrame(rows, columns=["n_words", "n_hit", "item_ids", "clean"])
-
-    return match
+def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges in order, those that touch or overlap made one."""
+    out: list[tuple[int, int]] = []
+    for first, end in sorted(ranges):
+        if out and first <= out[-1][1]:
+            first, end = out[-1][0], max(end, out.pop()[1])
+        out.append((first, end))
+    return out
 
 
-def passages(benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> Column:
-    """What a text shares with the benchmark, as a struct.
+def item_parts(benchmark: DataFrame, window: int = WINDOW) -> Iterator[tuple[list[tuple[str | None, list[bytes]]], bool]]:
+    """The items of ``benchmark (item_id, text)`` in parts for one automaton each, and whether a part is the last.
 
-    ``n_words`` and ``n_hit`` count its words and those within passages,
-    ``item_ids`` lists the items in text order, ``clean`` is the text without the
+    Items too long for one automaton are cut into pieces that overlap, so that each window lies in one of them.
+    """
+    part: list[tuple[str | None, list[bytes]]] = []
+    total = 0
+    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
+        own = words(text)
+        for start in range(0, max(len(own) - window + 1, 1), max(MOST_ITEM_WORDS - window + 1, 1)):
+            piece = own[start:start + max(MOST_ITEM_WORDS, window)]
+            if part and total + len(piece) > MOST_ITEM_WORDS:
+                yield part, False
+                part, total = [], 0
+            part.append((item, piece))
+            total += len(piece)
+    yield part, True
+
+
+def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> tuple[DataFrame, Column]:
+    """``docs``, and a column over it that says what ``text`` shares with the benchmark.
+
+    The column is a struct: ``n_words`` and ``n_hit`` count a text's words and those within
+    passages, ``item_ids`` lists the items in text order, ``clean`` is the text without the
     passages.  NULL has no words and stays NULL.  Items without an id count as
     passages but not as items; items that repeat an id count once.
+
+    Executors hold one automaton at a time.  If the benchmark needs several, the documents are
+    stored between them with what was found so far, in a column of their own.
     """
-    return _matcher(benchmark, window)(text)
+    so_far = "_" + max([*docs.columns, "found"], key=len)  # longer than any name in use
+    earlier: list[str] = []
+    for items, last in item_parts(benchmark, window):
+        shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(items, window))
+        if last:
+            return docs, _summary(shared)("text", *earlier)
+        docs = stored(docs.withColumn(so_far, _places(shared)("text", *earlier)))
+        shared.destroy()
+        earlier = [f"{so_far}.ends", f"{so_far}.items"]
+    raise AssertionError("there is always a last part")
+
+
+def _found(automaton: ItemAutomaton, texts: pd.Series, earlier: tuple[pd.Series, ...]) -> Iterator[
+        tuple[int, list[tuple[int, int]], set[str | None]]]:
+    """Number of words, passages and items of each text, with those found earlier."""
+    for value, *before in zip(texts, *earlier, strict=True):
+        own = words(value)
+        ranges, items = automaton.find(own)
+        if before:
+            ends, names = before
+            ranges = merged([*ranges, *zip(ends[::2].tolist(), ends[1::2].tolist(), strict=True)])
+            items = items | set(names)
+        yield len(own), ranges, items
+
+
+def _places(shared: Broadcast[ItemAutomaton]):
+    @F.pandas_udf("ends array<long>, items array<string>")
+    def places(texts: pd.Series, *earlier: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([([end for both in ranges for end in both], [*items]) for _, ranges, items in
+                             _found(shared.value, texts, earlier)], columns=["ends", "items"])
+
+    return places
+
+
+def _summary(shared: Broadcast[ItemAutomaton]):
+    @F.pandas_udf("n_words long, n_hit long, item_ids array<string>, clean string")
+    def summary(texts: pd.Series, *earlier: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(n, sum(b - a for a, b in ranges), sorted(items - {None}),
+                              without_ranges(text, ranges) if ranges else text) for text, (n, ranges, items) in
+                             zip(texts, _found(shared.value, texts, earlier), strict=True)],
+                            columns=["n_words", "n_hit", "item_ids", "clean"])
+
+    # Texts are matched once: Spark would repeat a deterministic function for a filter on its result.
+    return summary.asNondeterministic()
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                   coverage: int = COVERAGE) -> DataFrame:
-    """``docs`` with the columns of :func:`passages` and ``contaminated``.
+    """``doc_id``, the fields of :func:`passages` and ``contaminated`` for each row of ``docs``.
 
     A document is contaminated if passages hold at least one of ``coverage`` words.
     """
-    found = docs.select("doc_id", passages(benchmark, window=window).alias("m")).select("doc_id", "m.*")
+    docs, shared = passages(docs.select("doc_id", "text"), benchmark, window)
+    found = docs.select("doc_id", shared.alias("m")).select("doc_id", "m.*")
     return found.withColumn("contaminated", F.expr(f"n_hit > 0 and {coverage} * n_hit >= n_words"))
 
 
@@ -209,10 +259,11 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: int =
     Documents that share nothing with the benchmark stay as they are, as do NULL texts; repeated
     rows are treated alike.
     """
-    # Texts are matched once: Spark would repeat a deterministic function for the filter.
-    match = _matcher(benchmark).asNondeterministic()
-    found = docs.withColumn("_found", match("text")).where(f"_found.n_hit = 0 or {coverage} * _found.n_hit < _found.n_words")
-    return found.withColumn("text", F.col("_found.clean")).select(docs.columns)
+    columns = docs.columns
+    docs, shared = passages(docs, benchmark)
+    own = "_" + max(docs.columns, key=len)
+    found = docs.withColumn(own, shared).where(f"`{own}`.n_hit = 0 or {coverage} * `{own}`.n_hit < `{own}`.n_words")
+    return found.withColumn("text", F.col(f"`{own}`.clean")).select(columns)
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:

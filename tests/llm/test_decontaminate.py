@@ -72,3 +72,36 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in decontaminate.contamination(docs, items).collect()] == [0]
     assert decontaminate.contamination(docs.limit(0), items).collect() == []
+
+
+def test_large_benchmarks_make_several_automata(spark, monkeypatch):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(40)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([0, 2, 14, 30, 90])))) for i in range(30)]
+    items += [(None, "no id here"), (3, None)]
+    rows = []
+    for i in range(60):
+        text = rng.choices(vocabulary, k=rng.randint(0, 60))
+        for _, passage in rng.choices(items[:30], k=rng.randint(0, 3)):
+            own = passage.split()
+            start = rng.randint(0, len(own))
+            text += own[start:start + rng.randint(10, 40)] + rng.choices(vocabulary, k=5)
+        rows.append((i, " ".join(text), "x"))
+    docs = spark.createDataFrame([*rows, rows[0], (None, None, "x"), (99, "no id here", "x")], DOCS)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def results():
+        return (sorted(map(repr, decontaminate.contamination(docs, benchmark).collect())),
+                sorted(map(repr, decontaminate.without_contaminated(docs, benchmark).collect())))
+
+    whole = results()
+    monkeypatch.setattr(decontaminate, "MOST_ITEM_WORDS", 300)
+    parts = [part for part, _ in decontaminate.item_parts(benchmark)]
+    assert len(parts) > 2
+    assert results() == whole
+    # Items longer than a part are cut, and no window is lost between the pieces.
+    monkeypatch.setattr(decontaminate, "MOST_ITEM_WORDS", 50)
+    parts = [part for part, _ in decontaminate.item_parts(benchmark)]
+    assert max(sum(len(text) for _, text in part) for part in parts) <= 50
+    monkeypatch.setattr(decontaminate, "MOST_ITEM_WORDS", 80)
+    assert results() == whole
