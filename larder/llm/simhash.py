@@ -20,7 +20,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.tables import read, settled, sized
@@ -28,9 +28,10 @@ from larder.operators.graph import connected_components, undirected
 
 BITS = 64
 HASH_SEED = 42
-# Most fingerprints of one bucket that are compared in one go; larger buckets
-# are cut into blocks of this size, and every two blocks are compared.
-BLOCK = 32_768
+# Shingle hashes that are counted at a time.
+HASHES_AT_ONCE = 32_768
+# Buckets with more fingerprints are split by a second set of masks.
+CROWDED = 4_096
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -43,8 +44,8 @@ def fingerprint(text: str | None, shingle: int) -> int:
     total = len(words) - size + 1
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", total)
     ones = np.zeros(BITS, np.int64)
-    for at in range(0, total, BLOCK):
-        ones += np.unpackbits(hashes[at:at + BLOCK].view(np.uint8).reshape(-1, 8), axis=1,
+    for at in range(0, total, HASHES_AT_ONCE):
+        ones += np.unpackbits(hashes[at:at + HASHES_AT_ONCE].view(np.uint8).reshape(-1, 8), axis=1,
                               bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
 
@@ -59,13 +60,19 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return docs.select("doc_id", prints("text").alias("print"))
 
 
-def covering_masks(radius: int) -> list[int]:
-    """Bit masks of which at least one drops any given ``radius`` positions."""
+def covering_masks(radius: int, positions: int = 2**BITS - 1) -> list[int]:
+    """Masks of the bits in ``positions``, of which at least one drops any given ``radius`` of them."""
     vectors = 2 ** (radius + 1) - 1
-    return [sum(1 << i for i in range(BITS) if (i % vectors + 1 & v).bit_count() % 2)
+    bits = [i for i in range(BITS) if positions >> i & 1]
+    return [sum(1 << bit for i, bit in enumerate(bits) if (i % vectors + 1 & v).bit_count() % 2)
             for v in range(1, vectors + 1)]
 
 
+def _signed(masks: list[int]) -> Column:
+    """The masks as an array of signed 64-bit numbers."""
+    return F.array(*[F.lit(m - 2**BITS if m >> 63 else m) for m in masks])
+
+
 def spanning_links(prints: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
     """``(print, prints newly reached from it)``, enough to connect all that links connect."""
     left = np.unique(prints)
@@ -108,28 +115,29 @@ def _bucket_links(batches: Iterator[pd.DataFrame], radius: int) -> Iterator[pd.D
 def linked_prints(prints: DataFrame, radius: int = 4) -> DataFrame:
     """``(src, dst)`` links that connect the distinct ``print`` values just as all links would.
 
-    Buckets of two are settled by their smallest and largest member.  Members
-    of fuller buckets meet block by block, so neither a task's memory nor the
-    number of links grows with the square of a crowded bucket.
+    Buckets of two are settled by their smallest and largest member, fuller ones within a
+    task.  The members of a crowded bucket can differ only in the bits that its mask drops.
+    Covering masks over those bits split it again, so each member is copied a fixed number
+    of times however many there are.  What then still shares a key differs in the bits that
+    both masks drop: at a radius of 4 these are at most 16, which no more than 65,536 fingerprints
+    can fill.
     """
-    masks = F.array(*[F.lit(m - 2**BITS if m >> 63 else m) for m in covering_masks(radius)])
+    masks = covering_masks(radius)
     keyed = prints.select("print", F.posexplode(
-        F.transform(masks, lambda m: F.col("print").bitwiseAND(m))).alias("mask", "key"))
+        F.transform(_signed(masks), lambda m: F.col("print").bitwiseAND(m))).alias("mask", "key"))
     buckets = settled(keyed.groupBy("mask", "key").agg(
         F.count("*").alias("n"), F.min("print").alias("src"), F.max("print").alias("dst")).where("n > 1"))
     pairs = buckets.where("n = 2").select("src", "dst").distinct().where(
         F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= radius)
-    crowded = sized(buckets.where("n > 2").select("mask", "key", "n"))
-    blocks = F.ceil(F.col("n") / BLOCK)
-    members = (
-        keyed.join(crowded, ["mask", "key"])
-        .withColumn("own", F.pmod(F.xxhash64("print"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select(F.col("mask").cast("long"), "key", F.least("own", "other").alias("low"),
-                F.greatest("own", "other").alias("high"), "print")
-    )
-    key = ["mask", "key", "low", "high"]
-    within = members.repartition(*key).sortWithinPartitions(*key).mapInPandas(
+    fuller = sized(buckets.where("n > 2").select("mask", "key", (F.col("n") > CROWDED).alias("crowded")))
+    # For each mask, those that split its crowded buckets; other buckets stay whole.
+    again = F.array(*[_signed(covering_masks(radius, ~m & 2**BITS - 1)) for m in masks])
+    members = keyed.join(fuller, ["mask", "key"]).select("print", "mask", "key", F.posexplode(
+        F.when(F.col("crowded"), F.transform(F.get(again, F.col("mask")), lambda m: F.col("print").bitwiseAND(m)))
+        .otherwise(F.array(F.lit(0).cast("long")))).alias("second", "rest"))
+    key = ["mask", "key", "second", "rest"]
+    within = members.select(*[F.col(name).cast("long") for name in [*key, "print"]]).repartition(
+        *key).sortWithinPartitions(*key).mapInPandas(
         lambda batches: _bucket_links(batches, radius), "src long, dst long")
     return pairs.unionByName(within)
 
@@ -148,10 +156,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     links = undirected(linked_prints(distinct, radius))
     groups = settled(connected_components(distinct, links, node="print"))
     members = distinct.join(groups, "print")
-    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Groups of one fingerprint know their smallest id already.
+    smallest = settled(members.groupBy("component").agg(
+        F.min("first").alias("component_id"), F.count("*").alias("prints")).where("prints > 1").drop("prints"))
     # Only documents that are not the first of their group need to look it up.
-    moved = members.join(smallest, "component").where("n > 1 or component_id < first").select(
-        "print", "component_id")
+    moved = members.join(sized(smallest), "component", "left").select(
+        "print", "n", "first", F.coalesce("component_id", "first").alias("component_id")).where(
+        "n > 1 or not component_id <=> first").select("print", "component_id")
     return own.join(moved, "print", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.coalesce("component_id", "doc_id").alias("component_id"))
