@@ -3,16 +3,21 @@
 Vectors are cut in two halves, each with its own codebook, so that two small
 codebooks make a fine grid of cells (Babenko and Lempitsky, "The Inverted
 Multi-Index", CVPR 2012).  A query ranks the centroids of each half and visits
-pairs of them best first, with a heap, until the visited cells hold a set share
-of all vectors; those are then ranked by their real inner product.
+pairs of them best first, with a heap, until the visited cells hold enough
+vectors; those are then ranked by their real inner product.
 
-The index is dealt out in shards by a hash of the id, each with its part of every
-cell, so a crowded cell is no larger task than an empty one.
+How many are enough is measured: some queries are compared with all vectors, and the
+number is chosen that finds the wanted share of their neighbours.  It is small where
+vectors form clusters, and about half of all vectors where they have no structure.
+
+Neighbouring cells share a shard, and a query goes only to shards with cells that it
+visits.  A crowded cell is spread over several shards, so it is no larger task.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,19 +25,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.tables import read, settled
+from larder.llm.tables import read, settled, sized
 
 NEAREST = 20
 CENTROIDS = 64
 # Vectors that the codebooks are learned from, about.
 SAMPLE = 8_192
 ROUNDS = 12
-# Share of all vectors that a query is compared with.  On vectors without any
-# structure, the hardest case, this finds over 92 % of the nearest 20.
-VISIT = 0.55
-# Numbers in the vectors of a shard, and queries that meet a shard at a time.
-SHARD_NUMBERS = 1 << 19
-QUERY_BLOCK = 1_024
+# Share of the true neighbours to find, and about how many queries it is measured on.
+RECALL = 0.93
+MEASURED = 256
+# Numbers in the vectors of a shard, and queries that meet a shard in one task and at a time.
+SHARD_NUMBERS = 1 << 20
+QUERY_BLOCK = 2_048
+QUERIES_AT_ONCE = 128
 
 
 def usable(vector: str) -> Column:
@@ -93,6 +99,18 @@ class MultiIndex:
             found += self.sizes[cell]
         return out
 
+    def before(self, query: np.ndarray) -> np.ndarray:
+        """For each cell, how many vectors lie in more promising ones."""
+        order = np.argsort(-np.add.outer(self.books[0] @ query[:self.half], self.books[1] @ query[self.half:]).ravel(), kind="stable")
+        out = np.empty_like(self.sizes)
+        out[order] = np.cumsum(self.sizes[order]) - self.sizes[order]
+        return out
+
+    def shards(self, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """First and last shard of each cell, if shards hold about ``rows`` vectors."""
+        ends = np.cumsum(self.sizes)
+        return (ends - self.sizes) // rows, np.maximum(ends - 1, ends - self.sizes) // rows
+
 
 def _stacked(frame: pd.DataFrame) -> np.ndarray:
     return np.stack(frame["embedding"].to_numpy()).astype(np.float64)
@@ -100,25 +118,68 @@ def _stacked(frame: pd.DataFrame) -> np.ndarray:
 
 def _search(queries: pd.DataFrame, shard: pd.DataFrame, nearest: int) -> pd.DataFrame:
     """The nearest entries in the visited cells of one shard."""
-    found = []
-    if len(queries) and len(shard):
-        vectors, ids, cells = _stacked(shard), shard["vec_id"].to_numpy(), shard["cell"].to_numpy()
-        for query_id, query, visited in zip(queries["vec_id"], _stacked(queries), queries["visited"], strict=True):
-            open_ = np.unpackbits(np.frombuffer(visited, np.uint8)).astype(bool)[cells] & (ids != query_id)
-            near, scores = ids[open_], vectors[open_] @ query
-            if len(near) > nearest:  # keep all that tie with the last one
-                keep = scores >= np.partition(scores, -nearest)[-nearest]
-                near, scores = near[keep], scores[keep]
-            best = np.lexsort((near, -scores))[:nearest]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": near[best], "score": scores[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-
-def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST, visit: float = VISIT) -> DataFrame:
+    found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+    if shard.empty:
+        return found[0]
+    vectors, ids, cells = _stacked(shard), shard["vec_id"].to_numpy(), shard["cell"].to_numpy()
+    longest = np.sqrt((vectors**2).sum(axis=1).max())
+    for at in range(0, len(queries), QUERIES_AT_ONCE):
+        block = queries.iloc[at:at + QUERIES_AT_ONCE]
+        asked, query_ids = _stacked(block), block["vec_id"].to_numpy()
+        visited = np.unpackbits(np.stack([np.frombuffer(v, np.uint8) for v in block["visited"]]), axis=1)[:, cells]
+        rough = np.where((visited == 1) & (ids != query_ids[:, None]), asked @ vectors.T, -np.inf)
+        for query_id, query, row in zip(query_ids, asked, rough, strict=True):
+            # The last digits of a matrix product depend on the place in it, so what comes close is measured again.
+            least = np.partition(row, -nearest)[-nearest] if len(row) > nearest else -np.inf
+            near = np.flatnonzero((row >= least - 1e-12 * longest * np.sqrt(query @ query)) & (row > -np.inf))
+            scores = (vectors[near] * query).sum(axis=1)
+            best = np.lexsort((ids[near], -scores))[:nearest]
+            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[best]], "score": scores[best]}))
+    return pd.concat(found[1:] or found)
+
+
+def _true_neighbours(entries: DataFrame, queries: pd.DataFrame, nearest: int) -> pd.DataFrame:
+    """``(query, cell)``: where the nearest entries of a few queries lie, from a comparison with all."""
+    shared = entries.sparkSession.sparkContext.broadcast((queries["vec_id"].to_numpy(), _stacked(queries)))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, asked = shared.value
+        scores, cells = np.empty((len(own), 0)), np.empty((len(own), 0), np.int64)
+        for batch in batches:
+            if len(batch):
+                new = np.where(batch["vec_id"].to_numpy() != own[:, None], asked @ _stacked(batch).T, -np.inf)
+                scores = np.hstack([scores, new])
+                cells = np.hstack([cells, np.broadcast_to(batch["cell"].to_numpy(), new.shape)])
+                best = np.argsort(-scores, axis=1)[:, :nearest]
+                scores, cells = np.take_along_axis(scores, best, 1), np.take_along_axis(cells, best, 1)
+        yield pd.DataFrame({"query": np.repeat(np.arange(len(own)), scores.shape[1]), "cell": cells.ravel(),
+                            "score": scores.ravel()})
+
+    found = entries.select("vec_id", "embedding", "cell").mapInPandas(compare, "query int, cell int, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    return found.where(F.col("score") > float("-inf")).withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= nearest).select("query", "cell").toPandas()
+
+
+def _enough(index: MultiIndex, entries: DataFrame, nearest: int, recall: float) -> int:
+    """How many vectors a query must visit to find the share ``recall`` of its neighbours on average."""
+    asked = entries.where("query").select("vec_id", "embedding")
+    measured = F.pmod(F.xxhash64(F.lit("measured"), "vec_id"), F.lit(max(asked.count(), 1))) < MEASURED
+    queries = asked.where(measured).toPandas()
+    if queries.empty:
+        return int(index.sizes.sum())
+    true = _true_neighbours(entries, queries, nearest)
+    before = np.stack([index.before(query) for query in _stacked(queries)])
+    needed = np.sort(before[true["query"], true["cell"]])
+    return max(nearest, int(needed[math.ceil(recall * len(needed)) - 1])) + 1 if len(needed) else nearest + 1
+
+
+def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST, recall: float = RECALL) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``nearest`` vectors of each query by inner product.
 
     ``vectors`` has ``vec_id`` and ``embedding``; rows where ``queries`` holds are
-    searched for among all others.  Ties go to the smaller id.  Rows without an
+    searched for among all others, and about the share ``recall`` of their true neighbours is
+    found.  Ties go to the smaller id.  Rows without an
     id, unusable vectors and those of another length than most take no part; of
     rows that repeat an id one counts.  Other columns are ignored.
     """
@@ -142,28 +203,42 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST,
     entries = settled(usable_.withColumn("cell", cell("embedding")))
     for place, count in entries.groupBy("cell").count().collect():
         index.sizes[place] = count
-    held = int(index.sizes.sum())
-    least = max(nearest + 1, int(visit * held))
-    filled = spark.sparkContext.broadcast(index)
-
-    @F.pandas_udf("binary")
-    def visited(embeddings: pd.Series) -> pd.Series:
-        return pd.Series([np.packbits(filled.value.visited(np.asarray(e, np.float64), least)).tobytes() for e in embeddings])
+    least = _enough(index, entries, nearest, recall)
+    first, last = index.shards(max(SHARD_NUMBERS // size, 1))
+    filled = spark.sparkContext.broadcast((index, first, last))
+
+    @F.pandas_udf("visited binary, shards array<int>")
+    def route(embeddings: pd.Series) -> pd.DataFrame:
+        index, first, last = filled.value
+        out = []
+        for embedding in embeddings:
+            visited = index.visited(np.asarray(embedding, np.float64), least)
+            held = visited & (index.sizes > 0)
+            # Shards are runs of cells: count where runs of visited ones begin and end.
+            change = np.bincount(first[held], minlength=last[-1] + 2) - np.bincount(last[held] + 1, minlength=last[-1] + 2)
+            out.append((np.packbits(visited).tobytes(), np.flatnonzero(np.cumsum(change))))
+        return pd.DataFrame(out, columns=["visited", "shards"])
+
+    def dealt(parts: Column) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
+
+    asked = settled(entries.where("query").select("vec_id", "embedding", route("embedding").alias("to")))
+    # Columns of their own, since entries and queries meet again below.
+    asked = asked.select(F.col("vec_id").alias("vec_id"), F.col("embedding").alias("embedding"), "to.visited",
+                         F.explode("to.shards").alias("shard"))
+    blocks = settled(asked.groupBy("shard").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks")))
+    left = asked.join(sized(blocks), "shard").withColumn("block", dealt(F.col("blocks")))
 
-    asked = settled(entries.where("query").select("vec_id", "embedding", visited("embedding").alias("visited")))
-    shards = 1 + held * size // SHARD_NUMBERS
-    blocks = 1 + asked.count() // QUERY_BLOCK
-
-    def dealt(n: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    left = asked.withColumn("block", dealt(blocks)).withColumn("shard", every(shards)).groupBy("shard", "block")
-    right = entries.select("vec_id", "embedding", "cell").withColumn("shard", dealt(shards)).withColumn(
-        "block", every(blocks)).groupBy("shard", "block")
-    found = left.cogroup(right).applyInPandas(lambda q, s: _search(q, s, nearest), "query_id long, vec_id long, score double")
+    @F.pandas_udf("int")
+    def shard(cells: pd.Series, numbers: pd.Series) -> pd.Series:
+        _, first, last = filled.value
+        return pd.Series(first[cells] + numbers.to_numpy() % (last[cells] - first[cells] + 1))
+
+    right = entries.select("vec_id", "embedding", "cell", shard("cell", F.xxhash64("vec_id")).alias("shard")).join(
+        sized(blocks), "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    found = left.select("shard", "block", "vec_id", "embedding", "visited").groupBy("shard", "block").cogroup(
+        right.select("shard", "block", "vec_id", "embedding", "cell").groupBy("shard", "block")).applyInPandas(
+        lambda q, s: _search(q, s, nearest), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select(
         "query_id", "rank", "vec_id", "score")
