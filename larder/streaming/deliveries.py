review_burst_alerts: watch businesses in groups, not one per Python call

Symptom: The job spent nearly all of its time in Python although most businesses have only a few deliveries.
Evidence: A profile of the workers showed pandas frames being built for every call. Each of 15,307 businesses had a call for its deliveries, and nearly all had another to forget them.
Fix: The stateful function now watches all businesses of one of 1,024 groups in a call, and forgets quiet ones while others of their group go on. Notices without a moment of delivery are passed over; one of them used to keep the search for bursts from ever ending. The state has a new layout, so a checkpoint written before this change cannot be continued.
Effect: at 1 GB of input CPU 1295 -> 575 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 38 -> 42 MB; at 6 GB of input CPU 5094 -> 710 s, shuffle 0.80 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1213 -> 549 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 42 -> 50 MB.

@@ -72,16 +72,21 @@ def burst_alerts(times: list[int], alerted: int | None, start: int, days: int, l
     return found
 
 
-def watch_bursts(notices: DataFrame, table: str, checkpoint: str, days: int = 7, least: int = 3, factor: int = 3, lateness: str = "1 hour") -> None:
+def watch_bursts(notices: DataFrame, table: str, checkpoint: str, days: int = 7, least: int = 3, factor: int = 3, lateness: str = "1 hour",
+                 groups: int = 1024) -> None:
     """Write an alert whenever a business gets far more reviews than in the span before.
 
     A moment is a burst if the last ``days`` days brought at least ``least`` reviews and ``factor`` times
     those of the ``days`` before; one alert silences a business for as long.  Notices come in
-    order of delivery.  A business keeps the deliveries of two spans and its last alerts, and
-    is forgotten once nothing came for that long.
+    order of delivery; those without a moment of delivery are passed over.  A business keeps the
+    deliveries of two spans and its last alerts, and is forgotten once nothing came for that long.
 
     Deliveries of one moment can be split over two batches.  The last moment is therefore
     looked at again with the next batch, and an alert written again replaces its figures.
+
+    A call of the stateful function costs far more than the few deliveries of most businesses, so
+    each call watches all businesses of one of ``groups`` groups.  The number belongs to the
+    checkpoint: a run that goes on from there must use the same.
     """
     span = days * DAY
 
@@ -89,21 +94,37 @@ def watch_bursts(notices: DataFrame, table: str, checkpoint: str, days: int = 7,
         if state.hasTimedOut:
             state.remove()
             return
-        times, last, previous = state.get if state.exists else ([], None, None)
-        new = sorted(t for frame in frames for t in frame["at"])
-        # An alert at the first moment of this batch may still change; the one before it counts.
-        before = last if last is not None and last < new[0] else previous
-        times = sorted([*times, *new])
-        found = burst_alerts(times, before, new[0], days, least, factor)
-        alerts = [a for a in (previous, last) if a is not None and a < new[0]] + [t for t, _, _ in found]
-        last, previous = ([*alerts[::-1], None, None])[:2]
-        state.update(([t for t in times if t > times[-1] - 2 * span], last, previous))
-        state.setTimeoutTimestamp(max((times[-1] + 2 * span) // 1000, state.getCurrentWatermarkMs()) + 1)
-        yield pd.DataFrame([(key[0], *row) for row in found], columns=["business_id", "at", "recent", "before"])
-
-    once = notices.withWatermark("arrived", lateness).dropDuplicates(["review_id", "arrived"])
-    alerts = once.select("business_id", "arrived", F.unix_micros("arrived").alias("at")).groupBy("business_id").applyInPandasWithState(
-        watch, "business_id string, at long, recent long, before long", "times array<long>, last long, previous long", "append",
+        arrivals: dict[str | None, list[int]] = {}
+        for frame in frames:
+            for business, at in zip(frame["business_id"].tolist(), frame["at"].tolist(), strict=True):
+                arrivals.setdefault(business, []).append(at)
+        watermark = state.getCurrentWatermarkMs()
+        stored = state.get[0] if state.exists else []
+        watched = {business: (times, last, previous) for business, times, last, previous in stored
+                   if business in arrivals or times[-1] + 2 * span >= watermark * 1000}
+        rows = []
+        for business, new in arrivals.items():
+            times, last, previous = watched.get(business, ([], None, None))
+            start = min(new)
+            # An alert at the first moment of this batch may still change; the one before it counts.
+            before = last if last is not None and last < start else previous
+            times = sorted([*times, *new])
+            found = burst_alerts(times, before, start, days, least, factor)
+            alerts = [a for a in (previous, last) if a is not None and a < start] + [t for t, _, _ in found]
+            last, previous = ([*alerts[::-1], None, None])[:2]
+            watched[business] = ([t for t in times if t > times[-1] - 2 * span], last, previous)
+            rows += [(business, *row) for row in found]
+        state.update(([(business, *kept) for business, kept in watched.items()],))
+        newest = max(times[-1] for times, _, _ in watched.values())
+        state.setTimeoutTimestamp(max((newest + 2 * span) // 1000, watermark) + 1)
+        if rows:
+            yield pd.DataFrame(rows, columns=["business_id", "at", "recent", "before"])
+
+    once = notices.where(F.col("arrived").isNotNull()).withWatermark("arrived", lateness).dropDuplicates(["review_id", "arrived"])
+    group = F.pmod(F.xxhash64("business_id"), F.lit(groups)).alias("group")
+    alerts = once.select(group, "business_id", "arrived", F.unix_micros("arrived").alias("at")).groupBy("group").applyInPandasWithState(
+        watch, "business_id string, at long, recent long, before long",
+        "businesses array<struct<business_id: string, times: array<long>, last: long, previous: long>>", "append",
         GroupStateTimeout.EventTimeTimeout)
     rows = alerts.select("business_id", F.timestamp_micros("at").alias("alerted"), "recent", "before")
     _run(rows, checkpoint, lambda df, batch_id: _write_batch(df, table, batch_id))

@@ -64,6 +64,35 @@ def test_alerts_of_made_up_bursts(spark, tmp_path, parts):
     assert len(want) > 5 and _alerts(spark, out) == want
 
 
+def _notices(rows):
+    return pa.table({"review_id": [r[0] for r in rows], "business_id": pa.array([r[1] for r in rows], pa.string()), "date": [dt.date(2015, 1, 1)] * len(rows),
+                     "arrived": pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC"))})
+
+
+def test_businesses_are_watched_in_groups(spark, tmp_path):
+    # Made-up deliveries of many businesses, one of them without an id, and one without a moment.
+    first, rng = dt.datetime(2015, 1, 1), random.Random(5)
+    moments = sorted(first + dt.timedelta(minutes=rng.randrange(60 * 24 * 60)) for _ in range(600))
+    rows = [(f"r{i}", rng.choice([None, *(f"b{k}" for k in range(40))]), t) for i, t in enumerate(moments)]
+    source, out, checkpoint = (str(tmp_path / part) for part in ("in", "out", "cp"))
+    for part in (rows[:300], [*rows[300:], ("r", "b0", None)]):
+        _deal(source, _notices(part), 2)
+        deliveries.watch_bursts(deliveries.arrival_stream(spark, source, 1), out, checkpoint, groups=3)
+    want = brute_force_alerts(rows)
+    assert len(want) > 20 and {business for business, *_ in want} > {None} and _alerts(spark, out) == want
+    assert spark.read.format("statestore").load(checkpoint).count() == 3
+
+
+def test_quiet_businesses_are_forgotten(spark, tmp_path):
+    # Made-up deliveries: one business goes quiet while another of its group goes on.
+    source, out, checkpoint = (str(tmp_path / part) for part in ("in", "out", "cp"))
+    for i, business in enumerate(["quiet", "busy", "busy", "busy"]):
+        _deal(source, _notices([(f"r{i}", business, dt.datetime(2015, 1, 1) + dt.timedelta(days=10 * i))]), 1)
+        deliveries.watch_bursts(deliveries.arrival_stream(spark, source), out, checkpoint, groups=1)
+    kept = spark.read.format("statestore").load(checkpoint).selectExpr("inline(value.groupState.businesses)").collect()
+    assert [(r.business_id, len(r.times)) for r in kept] == [("busy", 2)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_alerts_over_a_table(spark, scale):
     rows = [(r.review_id, r.business_id, r.arrived) for r in spark.read.parquet(f"{data_dir(scale)}/review_arrival.parquet").collect()]
