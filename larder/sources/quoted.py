@@ -83,18 +83,23 @@ def read_records(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
             if found != names:
                 raise SchemaMismatch(f"header {found} is not {names}")
         before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = F.coalesce(F.sum("quotes").over(before), F.lit(0))
         opened = spark.createDataFrame(blocks.select(
-            "file", "block", (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1).alias("inside")).toArrow())
+            "file", "block", (earlier % 2 == 1).alias("inside"), ((earlier + F.col("quotes")) % 2 == 1).alias("left_open")).toArrow())
     finally:
         blocks.unpersist()
-    pieces = lines.join(F.broadcast(opened), ["file", "block"]).select("file", "block", "inside", "value").mapInArrow(_joined_lines, _PIECES)
-    pieces = pieces.where("block > 0 OR n > 0 OR NOT starts")
-    crossing = pieces.where("NOT (starts AND ends)")
+
+    def pieces(chosen: DataFrame) -> DataFrame:
+        joined = lines.join(F.broadcast(chosen), ["file", "block"]).select("file", "block", "inside", "value")
+        return joined.mapInArrow(_joined_lines, _PIECES).where("block > 0 OR n > 0 OR NOT starts")
+
+    # Only a block that begins or ends inside quotes has a piece of a record.  Without any, this part reads nothing.
+    crossing = pieces(opened.where("inside OR left_open")).where("NOT (starts AND ends)")
     order = Window.partitionBy("file").orderBy("block", "n")
     joined = crossing.withColumn("record", F.sum(F.col("starts").cast("int")).over(order)).groupBy("file", "record").agg(
         F.array_sort(F.collect_list(F.struct("block", "n", "text"))).alias("parts"), F.bool_or("ends").alias("whole")).select(
         F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"), "whole")
-    return pieces.where("starts AND ends").select("text", F.lit(True).alias("whole")).unionByName(joined)
+    return pieces(opened).where("starts AND ends").select("text", F.lit(True).alias("whole")).unionByName(joined)
 
 
 def parsed(text: Column, whole: Column, schema: T.StructType) -> list[Column]:

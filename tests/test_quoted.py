@@ -44,6 +44,16 @@ def test_many_tasks_read_one_file(spark, tmp_path, small_blocks):
     assert sorted(tuple(r) for r in got) == [(*r, None) for r in rows]
 
 
+def test_text_is_read_once_if_no_record_crosses_blocks(spark, tmp_path, small_blocks):
+    # Made-up text whose line breaks inside quotes all lie within blocks, so no record crosses.
+    rows = [(i, "a\nb" if i == 1 else "x", None, i) for i in range(200)]
+    (tmp_path / "t.csv").write_text(_text(rows), newline="")
+    records = quoted.read_records(spark, str(tmp_path), SCHEMA.names)
+    got = records.select(*quoted.parsed(records.text, records.whole, SCHEMA))
+    assert sorted(tuple(r) for r in got.collect()) == [(*r, None) for r in rows]
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("Relation [value") == 1
+
+
 def test_records_that_do_not_fit(spark, tmp_path):
     (tmp_path / "t.csv").write_text('id,a,b,c\n1,x,y,2\r\n2,x,y,many\n3,x\n4,x,y,4,5\n5,"never closed\n6,x,y,6\n', newline="")
     records = quoted.read_records(spark, str(tmp_path), SCHEMA.names)
